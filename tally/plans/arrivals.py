@@ -287,7 +287,7 @@ WITH src AS (
 )
 SELECT line_id, file_name, line_no, line, len(f) AS n_fields,
        nullif(f[1], '') AS continent, nullif(f[2], '') AS country, nullif(f[3], '') AS state,
-       nullif(f[4], '') AS wayin,
+       nullif(f[4], '') AS wayin, nullif(f[5], '') AS year_text,
        CASE WHEN regexp_matches(f[5], '^\s*[+-]?[0-9]+\s*$')
             THEN TRY_CAST(regexp_extract(f[5], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) END AS year,
        nullif(f[6], '') AS month,
