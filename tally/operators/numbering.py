@@ -17,14 +17,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import ensure_checkpoint_dir
+
 BUCKET = "_range"
 ROWS_PER_BUCKET = 2_000_000
 
 
-def with_range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def range_count(df: DataFrame, order_col: str, rows_per_bucket: int) -> int:
+    return max(1, math.ceil(df.select(order_col).count() / rows_per_bucket))
+
+
+def with_range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                      buckets: int | None = None) -> DataFrame:
     """Add column `_range`: a value range of `order_col`, non-decreasing in it."""
-    rows = df.select(order_col).count()
-    buckets = max(1, math.ceil(rows / rows_per_bucket))
+    buckets = buckets or range_count(df, order_col, rows_per_bucket)
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0.0))
     probs = [i / buckets for i in range(1, buckets)]
@@ -49,7 +55,10 @@ def number_rows(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str
     form one group.
     """
     by = list(by)
-    bucketed = with_range_bucket(df, order_col, rows_per_bucket)
+    buckets = range_count(df, order_col, rows_per_bucket)
+    if buckets == 1:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order_col)).cast("long"))
+    bucketed = with_range_bucket(df, order_col, buckets=buckets)
     counts = bucketed.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
@@ -67,7 +76,10 @@ def previous_value(df: DataFrame, order_col: str, by: Sequence[str] = (), name:
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add the next-smaller `order_col` value of the same group (null for the first row)."""
     by = list(by)
-    bucketed = with_range_bucket(df, order_col, rows_per_bucket)
+    buckets = range_count(df, order_col, rows_per_bucket)
+    if buckets == 1:
+        return df.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
+    bucketed = with_range_bucket(df, order_col, buckets=buckets)
     last = bucketed.groupBy(*by, BUCKET).agg(F.max(order_col).alias("_last"))
     carried = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy(BUCKET))).drop("_last")
     keys = [*by, BUCKET]
@@ -78,3 +90,36 @@ def previous_value(df: DataFrame, order_col: str, by: Sequence[str] = (), name:
     return joined.withColumn(name, F.coalesce(F.lag(order_col).over(inside), F.col("_carry"))).drop(
         "_carry", BUCKET
     )
+
+
+def with_sorted_ranges(df: DataFrame, sort_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add column `_range`: the index of a contiguous range of `sort_cols` (any orderable types).
+
+    Spark's range partitioner picks the borders; the result is checkpointed to
+    shared storage so every later use sees the same range ids, even after a
+    lost executor forces a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = max(1, math.ceil(df.count() / rows_per_bucket))
+    ranged = df.repartitionByRange(parts, *[F.asc_nulls_last(c) for c in sort_cols])
+    return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def min_after(df: DataFrame, value_col: str, order_col: str, by: Sequence[str] = (), name: str = "min_after",
+              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add the smallest `value_col` among rows of the same group with a greater `order_col`.
+
+    `order_col` must be unique within a group. Each range is scanned in its
+    own task; the minimum of all later ranges of the group comes from a small
+    per-range table.
+    """
+    by = list(by)
+    ranged = with_sorted_ranges(df, [*by, order_col], rows_per_bucket)
+    later_rows = Window.partitionBy(*by, BUCKET).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("_within", F.min(value_col).over(later_rows))
+    per_range = ranged.groupBy(*by, BUCKET).agg(F.min(value_col).alias("_range_min"))
+    later_ranges = Window.partitionBy(*by).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.withColumn("_carry", F.min("_range_min").over(later_ranges)).drop("_range_min")
+    keys = [*by, BUCKET]
+    joined = scanned.join(carried, _null_safe_on(scanned, carried, keys), "inner").select(scanned["*"], carried["_carry"])
+    return joined.withColumn(name, F.least("_within", "_carry")).drop("_within", "_carry", BUCKET)

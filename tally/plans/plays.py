@@ -6,11 +6,12 @@ is the exact (song_title, artist_name) pair, never an id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.fields import comma_fields, field_at, int_or_null
 from tally.operators.aggregate import asc, desc, rank_within, top_k
+from tally.operators.numbering import ROWS_PER_BUCKET, min_after
 from tally.operators.sketches import frequent_items
 from tally.sources.tables import read_table
 
@@ -97,21 +98,19 @@ def file_table(lines: DataFrame) -> DataFrame:
     ).withColumn("folder", F.regexp_extract(F.col("file_name"), r"^(.*)/[^/]*$", 1))
 
 
-def late_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_play_files(spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Files that landed after some file of the same folder whose name sorts later.
 
     A file is late when the earliest landing among later-named files of its
-    folder precedes its own. Only late files are then paired, and only with
-    the files that landed inside their lateness window (hour buckets), so no
-    folder-wide all-pairs join is formed.
+    folder precedes its own; that minimum is scanned over name ranges, so a
+    folder holding most files is still split across tasks. Only late files are
+    then paired, and only with files landing inside their lateness window
+    (hour buckets), so no folder-wide all-pairs join is formed.
     """
     files = file_table(play_lines(spark, data_dir))
-    later_names = Window.partitionBy("folder").orderBy(F.desc("file_name")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    late = files.withColumn("_first_later", F.min("landed_at").over(later_names)).where(
-        F.col("_first_later") < F.col("landed_at")
-    )
+    scanned = min_after(files, "landed_at", "file_name", by=["folder"], name="_first_later",
+                        rows_per_bucket=rows_per_bucket)
+    late = scanned.where(F.col("_first_later") < F.col("landed_at"))
     hour = F.expr("INTERVAL 1 HOUR")
     spans = late.select(
         "folder", "file_name", "landed_at", "lines",
@@ -159,7 +158,7 @@ def duplicate_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_lines = lines.select("file_name", "line_no", "line").join(candidates.select("file_name", "original_file"), "file_name")
     orig_lines = lines.select(
         F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("original_line")
-    )
+    ).join(candidates.select("original_file").distinct(), "original_file", "left_semi")
     matched = copy_lines.join(orig_lines, ["original_file", "line_no"]).groupBy("file_name").agg(
         F.count_if(F.col("line") == F.col("original_line")).alias("_same")
     )

@@ -133,30 +133,29 @@ def hour(c):
 def queue_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue and UTC hour: items created, items first taken, backlog at the hour's end.
 
-    Hourly counts come from two aggregations; the running totals run over the
-    hour grid of each queue, which grows with time covered, not with items.
+    Every item yields a created event and, once taken, a taken event; one
+    aggregation counts both per hour. The running totals then run over the
+    hourly table, which grows with the time covered, not with the items.
     """
     item_rows = items(spark, data_dir).select("seq", "queue_name", "enqueued_at")
     took = first_takes(claims(spark, data_dir).where(F.col("taken_at").isNotNull()))
-    item_takes = item_rows.join(took, "seq", "left")
-    created = item_takes.groupBy("queue_name", hour("enqueued_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("created")
+    events = item_rows.join(took, "seq", "left").select(
+        "queue_name",
+        F.explode(F.array(
+            F.struct(hour("enqueued_at").alias("hour_start"), F.lit(1).alias("c"), F.lit(0).alias("t")),
+            F.struct(hour("taken_at").alias("hour_start"), F.lit(0).alias("c"), F.lit(1).alias("t")),
+        )).alias("e"),
+    ).where(F.col("e.hour_start").isNotNull())
+    hourly = events.groupBy("queue_name", F.col("e.hour_start").alias("hour_start")).agg(
+        F.sum("e.c").cast("long").alias("created"), F.sum("e.t").cast("long").alias("taken")
     )
-    taken = item_takes.where(F.col("taken_at").isNotNull()).groupBy(
-        "queue_name", hour("taken_at").alias("hour_start")
-    ).agg(F.count(F.lit(1)).alias("taken"))
-    span = item_takes.groupBy("queue_name").agg(
-        hour(F.min("enqueued_at")).alias("_from"),
-        hour(F.greatest(F.max("enqueued_at"), F.max("taken_at"))).alias("_to"),
+    span = hourly.groupBy("queue_name").agg(
+        F.min(F.when(F.col("created") > 0, F.col("hour_start"))).alias("_from"), F.max("hour_start").alias("_to")
     )
     grid = span.select(
         "queue_name", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     ).withColumn("_in_grid", F.lit(True))
-    flows = (
-        grid.join(created, ["queue_name", "hour_start"], "full")
-        .join(taken, ["queue_name", "hour_start"], "full")
-        .na.fill(0, ["created", "taken"])
-    )
+    flows = grid.join(hourly, ["queue_name", "hour_start"], "full").na.fill(0, ["created", "taken"])
     running = Window.partitionBy("queue_name").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
     out = flows.withColumn("backlog", F.sum(F.col("created") - F.col("taken")).over(running))
     return out.where(F.col("_in_grid")).select("queue_name", "hour_start", "created", "taken", "backlog")

@@ -81,3 +81,15 @@ def test_pending_and_claims_against_sql(spark, sf_mid):
         sf_mid,
     )
     assert rows_of(Q.double_claims(spark, sf_mid)) == doubles
+
+
+def test_min_after_across_ranges(spark):
+    from tally.operators.numbering import min_after
+
+    # Made-up rows: names in two groups, values unrelated to name order.
+    rows = [("a" if i % 4 else "b", f"n{i:04d}", (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "grp string, name string, v long")
+    got = {(r.grp, r.name): r.m for r in min_after(df, "v", "name", by=["grp"], name="m", rows_per_bucket=17).collect()}
+    for grp, name, _ in rows:
+        later = [v for g, n, v in rows if g == grp and n > name]
+        assert got[(grp, name)] == (min(later) if later else None)

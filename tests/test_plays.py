@@ -78,3 +78,8 @@ def test_small_batches_reset_counts(spark):
         ("f0", 2, "Ember", "Olo", 1),
         ("f1", 1, "Ember", "Olo", 1),
     ]
+
+
+def test_late_files_with_many_name_ranges(spark, sf_mid):
+    # Tiny ranges force the later-name minimum to be carried across range borders.
+    assert_same(P.late_play_files(spark, sf_mid, rows_per_bucket=3), P.LATE_PLAY_FILES_SQL, sf_mid)
