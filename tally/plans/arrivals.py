@@ -14,10 +14,12 @@ from tally.functions.fields import (
     comma_fields,
     csv_fields,
     field_at,
+    int_or_fail,
     int_or_null,
     strip_one_cr,
 )
 from tally.operators.aggregate import asc, desc, pivot_sum, rank_within, top_k
+from tally.sinks.text import delimited_lines, key_value_lines
 from tally.sources.tables import read_table
 
 FIELDS = ["continent", "country", "state", "wayin", "year", "month", "count"]
@@ -156,8 +158,7 @@ def arrivals_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def by_mode_lines(totals: DataFrame) -> DataFrame:
     """`country<TAB>land sea air river` text lines, in the frame's order."""
-    value = F.concat_ws(" ", *[F.col(c).cast("string") for c in MODES])
-    return totals.select(F.concat(F.coalesce(F.col("country"), F.lit("")), F.lit("\t"), value).alias("value"))
+    return key_value_lines(totals, "country", list(MODES))
 
 
 def country_totals(recs: DataFrame) -> DataFrame:
@@ -175,11 +176,7 @@ def arrivals_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_lines(ranking: DataFrame, sep: str = "\t") -> DataFrame:
     """`country<sep>total` text lines with null written as an empty field."""
-    return ranking.select(
-        F.concat(
-            F.coalesce(F.col("country"), F.lit("")), F.lit(sep), F.coalesce(F.col("total").cast("string"), F.lit(""))
-        ).alias("value")
-    )
+    return delimited_lines(ranking.select("country", "total"), sep)
 
 
 class InvalidCountError(ValueError):
@@ -195,13 +192,7 @@ def first_invalid_count(recs: DataFrame):
 
 def strict_ranking(recs: DataFrame) -> DataFrame:
     """Country totals that fail the job when any count is invalid."""
-    checked = recs.withColumn(
-        "count",
-        F.coalesce(
-            F.col("count"),
-            F.raise_error(F.concat(F.lit("invalid count in line "), F.col("line_id").cast("string"))).cast("bigint"),
-        ),
-    )
+    checked = recs.withColumn("count", int_or_fail(F.col("count_text"), "count"))
     return country_totals(checked).orderBy(*ranking_order())
 
 

@@ -24,6 +24,15 @@ def replace_table(df: DataFrame, name: str, location: str, codec: str = "none",
     return int(seen.get["rows"])
 
 
+def append_rows(df: DataFrame, name: str, sort_key: str | None = None) -> int:
+    """Append `df` to the existing table `name`, key-ordered within each file; returns rows stored."""
+    if sort_key:
+        df = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)
+    seen = Observation(f"append_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(name)
+    return int(seen.get["rows"])
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
