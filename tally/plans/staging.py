@@ -90,8 +90,8 @@ def export_dataset(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def write_encoded(spark: SparkSession, data_dir: str, target: str | None = None,
-                  encoding: str = "utf-16-be") -> DataFrame:
+                  encoding: str = "UTF-16BE") -> DataFrame:
     """Write the play lines as UTF-16BE text (no byte-order mark) and read them back."""
     target = target or f"{run_dir(spark, 'encoded')}/play_lines"
     write_encoded_lines(read_table(spark, data_dir, "play_lines"), "line", target, encoding)
-    return read_encoded_lines(spark, target, encoding.upper().replace("UTF-16-BE", "UTF-16BE"))
+    return read_encoded_lines(spark, target, encoding)

@@ -51,12 +51,17 @@ def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_families(flat_rows(arrival_lines(spark, data_dir)))
 
 
+def store_wide_table(spark: SparkSession, data_dir: str, name: str = "arrivals_wide",
+                     location: str | None = None, codec: str = "none") -> int:
+    """Drop table `name`, store the loaded rows as it and return how many rows it holds."""
+    location = location or run_dir(spark, "wide-table")
+    return replace_table(load_rows(spark, data_dir), name, location, codec, sort_key="row_key")
+
+
 def load_wide_table(spark: SparkSession, data_dir: str, name: str = "arrivals_wide",
                     location: str | None = None, codec: str = "none") -> DataFrame:
     """Replace table `name` with the loaded rows and return the stored table."""
-    location = location or run_dir(spark, "wide-table")
-    stored = replace_table(load_rows(spark, data_dir), name, location, codec, sort_key="row_key")
-    spark.conf.set("tally.last_load_rows", str(stored))
+    store_wide_table(spark, data_dir, name, location, codec)
     return spark.table(name)
 
 

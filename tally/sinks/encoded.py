@@ -9,13 +9,14 @@ its own earlier attempt instead of adding a second copy.
 
 from __future__ import annotations
 
+import codecs
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: str = "utf-16-be") -> int:
+def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: str = "UTF-16BE") -> int:
     """Write `column` of `df` as lines ending in LF, encoded with `encoding`; returns lines written.
 
     The target folder is created, or emptied by Spark's overwrite, first.
@@ -23,6 +24,7 @@ def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: s
     spark = df.sparkSession
     spark.createDataFrame([], "value string").write.mode("overwrite").text(target_uri)
     run = uuid.uuid4().hex[:12]
+    codec = codecs.lookup(encoding).name
 
     def write_partition(batches):
         import pyarrow as pa
@@ -38,7 +40,7 @@ def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: s
             for batch in batches:
                 values = batch.column(0).to_pylist()
                 if values:
-                    out.write(("\n".join(v if v is not None else "" for v in values) + "\n").encode(encoding))
+                    out.write(("\n".join(v if v is not None else "" for v in values) + "\n").encode(codec))
                     written += len(values)
         fs.move(partial, f"{base}/lines-{part:05d}-{run}.txt")
         yield pa.RecordBatch.from_arrays(

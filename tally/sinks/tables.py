@@ -33,7 +33,7 @@ def append_rows(df: DataFrame, name: str, sort_key: str | None = None) -> int:
     return int(seen.get["rows"])
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -41,7 +41,7 @@ def _fs(spark: SparkSession, path: str):
 
 def versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
     """(latest committed version, highest version folder seen) under a versioned root."""
-    fs, hpath, jvm = _fs(spark, root)
+    fs, hpath, jvm = hadoop_fs(spark, root)
     if not fs.exists(hpath):
         return None, 0
     committed, highest = None, 0

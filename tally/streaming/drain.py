@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tally.sinks.tables import _fs
+from tally.sinks.tables import hadoop_fs
 
 ITEM_SCHEMA = (
     "seq bigint, queue_name string, producer_id bigint, producer_seq bigint, payload int, enqueued_at timestamp"
@@ -18,7 +18,7 @@ ITEM_SCHEMA = (
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return fs.exists(hpath)
 
 

@@ -47,11 +47,13 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         recs = play_records(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
         ranked = hot_songs_of(recs, group, k + 1).withColumn("text", song_line(*[F.col(c) for c in SONG], F.col("plays")))
+        if printer is not None:
+            ranked = ranked.persist()
         ranked.drop("batch_id").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         if printer is not None:
-            stored = spark.read.parquet(f"{output}/batch_id={batch_id}")
             order = ["file_name", "pos"] if by_file else ["pos"]
-            printer(batch_id, console_lines(stored.orderBy(*order).limit(k + 1).collect(), k))
+            printer(batch_id, console_lines(ranked.orderBy(*order).limit(k + 1).collect(), k))
+            ranked.unpersist()
 
     writer = (
         watch_lines(spark, landing, files_per_batch)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.arrivals import MODES, arrival_records, by_mode
 from tally.plans.plays import SONG, play_records
-from tally.streaming.files import watch_lines, with_trigger
+from tally.streaming.files import start_with_partitions, watch_lines, with_trigger
 
 
 def _store_updates(output: str):
@@ -26,13 +26,14 @@ def _store_updates(output: str):
     return each_batch
 
 
-def start_running_totals(totals: DataFrame, output: str, checkpoint: str, trigger: str) -> StreamingQuery:
+def start_running_totals(totals: DataFrame, output: str, checkpoint: str, trigger: str,
+                         state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(_store_updates(output))
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, trigger).start()
+    return start_with_partitions(with_trigger(writer, trigger), totals.sparkSession, state_partitions)
 
 
 def current_totals(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -43,11 +44,16 @@ def current_totals(spark: SparkSession, output: str, keys: Sequence[str], values
 
 
 def start_running_song_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                              trigger: str = "1 second", files_per_batch: int | None = None) -> StreamingQuery:
-    """Plays per song over every file seen so far; a file landing twice counts twice."""
+                              trigger: str = "1 second", files_per_batch: int | None = None,
+                              state_partitions: int | None = None) -> StreamingQuery:
+    """Plays per song over every file seen so far; a file landing twice counts twice.
+
+    Songs are many, so the state keeps the session's shuffle partitioning
+    unless `state_partitions` says otherwise.
+    """
     recs = play_records(watch_lines(spark, landing, files_per_batch))
     totals = recs.groupBy(*SONG).agg(F.count(F.lit(1)).alias("plays"))
-    return start_running_totals(totals, output, checkpoint, trigger)
+    return start_running_totals(totals, output, checkpoint, trigger, state_partitions)
 
 
 def running_song_counts_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -55,10 +61,15 @@ def running_song_counts_rows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_arrivals_by_mode(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                           trigger: str = "1 second", files_per_batch: int | None = 1) -> StreamingQuery:
-    """Per-country totals by way of entry over every arrival file seen so far."""
+                           trigger: str = "1 second", files_per_batch: int | None = 1,
+                           state_partitions: int | None = 4) -> StreamingQuery:
+    """Per-country totals by way of entry over every arrival file seen so far.
+
+    The state holds one small row per country, so a few state partitions
+    suffice at any input size; parsing still runs in parallel over the files.
+    """
     recs = arrival_records(watch_lines(spark, landing, files_per_batch))
-    return start_running_totals(by_mode(recs), output, checkpoint, trigger)
+    return start_running_totals(by_mode(recs), output, checkpoint, trigger, state_partitions)
 
 
 def arrivals_by_mode_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -13,9 +13,9 @@ def test_load_replaces_and_numbers_without_gaps(spark, sf_small, scratch):
     first = W.load_wide_table(spark, sf_small, name="wide_test", location=f"{scratch}/t")
     n = W.load_count(spark, sf_small).first().loaded_rows
     assert first.count() == n
-    again = W.load_wide_table(spark, sf_small, name="wide_test", location=f"{scratch}/t")
+    assert W.store_wide_table(spark, sf_small, name="wide_test", location=f"{scratch}/t") == n
+    again = spark.table("wide_test")
     assert again.count() == n
-    assert int(spark.conf.get("tally.last_load_rows")) == n
     flat = again.select("row_key", "origin.*", "entry.*")
     assert_same(flat, W.wide_rows_sql(A.ARRIVAL_RECORDS_SQL), sf_small)
 
