@@ -23,18 +23,35 @@ BUCKET = "_range"
 ROWS_PER_BUCKET = 2_000_000
 
 
-def range_count(df: DataFrame, order_col: str, rows_per_bucket: int) -> int:
-    return max(1, math.ceil(df.select(order_col).count() / rows_per_bucket))
+GRID = 1024
 
 
-def with_range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                      buckets: int | None = None) -> DataFrame:
-    """Add column `_range`: a value range of `order_col`, non-decreasing in it."""
-    buckets = buckets or range_count(df, order_col, rows_per_bucket)
+def range_bounds(df: DataFrame, order_col: str, rows_per_bucket: int) -> list[float]:
+    """Borders of value ranges holding about `rows_per_bucket` rows each (empty: one range).
+
+    The row count and a grid of approximate quantiles come from one pass; a
+    second pass with a finer grid is needed only beyond GRID ranges.
+    """
+    grid = [i / GRID for i in range(1, GRID)]
+    row = df.agg(
+        F.count(F.col(order_col)).alias("n"),
+        F.percentile_approx(F.col(order_col).cast("double"), grid, 4 * GRID).alias("q"),
+    ).first()
+    buckets = max(1, math.ceil((row["n"] or 0) / rows_per_bucket))
     if buckets == 1:
+        return []
+    if buckets <= GRID:
+        picks = [row["q"][round(j * GRID / buckets) - 1] for j in range(1, buckets)]
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        picks = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
+    return sorted(set(float(b) for b in picks))
+
+
+def with_range_bucket(df: DataFrame, order_col: str, bounds: Sequence[float]) -> DataFrame:
+    """Add column `_range`: the value range of `order_col` given its borders."""
+    if not bounds:
         return df.withColumn(BUCKET, F.lit(0.0))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
     splits = [float("-inf"), *bounds, float("inf")]
     tmp = "_order_as_double"
     out = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep").transform(
@@ -55,10 +72,10 @@ def number_rows(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str
     form one group.
     """
     by = list(by)
-    buckets = range_count(df, order_col, rows_per_bucket)
-    if buckets == 1:
+    bounds = range_bounds(df, order_col, rows_per_bucket)
+    if not bounds:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order_col)).cast("long"))
-    bucketed = with_range_bucket(df, order_col, buckets=buckets)
+    bucketed = with_range_bucket(df, order_col, bounds)
     counts = bucketed.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
@@ -76,10 +93,10 @@ def previous_value(df: DataFrame, order_col: str, by: Sequence[str] = (), name:
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add the next-smaller `order_col` value of the same group (null for the first row)."""
     by = list(by)
-    buckets = range_count(df, order_col, rows_per_bucket)
-    if buckets == 1:
+    bounds = range_bounds(df, order_col, rows_per_bucket)
+    if not bounds:
         return df.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
-    bucketed = with_range_bucket(df, order_col, buckets=buckets)
+    bucketed = with_range_bucket(df, order_col, bounds)
     last = bucketed.groupBy(*by, BUCKET).agg(F.max(order_col).alias("_last"))
     carried = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy(BUCKET))).drop("_last")
     keys = [*by, BUCKET]
