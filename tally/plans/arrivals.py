@@ -335,3 +335,80 @@ SELECT wayin, count(*) AS records, CAST(sum(count) AS BIGINT) AS total,
 FROM r WHERE wayin IS NULL OR wayin NOT IN ('Air', 'Land', 'Sea', 'River')
 GROUP BY wayin
 """
+
+
+def normalized(col):
+    """Text with surrounding spaces removed and letters in lower case."""
+    return F.lower(F.trim(col))
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names that differ only in case or surrounding spaces, which split one
+    country's totals over several keys."""
+    recs = records(spark, data_dir).where(F.col("country").isNotNull())
+    per = recs.groupBy(normalized(F.col("country")).alias("normalized")).agg(
+        F.count_distinct("country").alias("variants"),
+        F.sort_array(F.collect_set("country")).alias("spellings"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum("count").alias("total"),
+    )
+    return per.where(F.col("variants") > 1)
+
+
+def mode_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Way-of-entry labels that miss the exact match only by case or spaces, with the
+    label they resemble and the arrivals the exact match leaves out."""
+    canon = {label.lower(): label for label in MODES.values()}
+    mapping = F.create_map(*[F.lit(x) for pair in canon.items() for x in pair])
+    recs = records(spark, data_dir).where(~known_mode(F.col("wayin")) & F.col("wayin").isNotNull())
+    close = recs.withColumn("resembles", mapping[normalized(F.col("wayin"))]).where(F.col("resembles").isNotNull())
+    return close.groupBy("wayin", "resembles").agg(F.count(F.lit(1)).alias("records"), F.sum("count").alias("total"))
+
+
+# English month names; a month field matches one by its first three letters, in any case.
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June",
+               "July", "August", "September", "October", "November", "December"]
+
+
+def month_number(month):
+    """1-12 for a month written as an English name or its three-letter abbreviation, else null."""
+    table = F.create_map(*[x for i, m in enumerate(MONTH_NAMES, 1) for x in (F.lit(m[:3].lower()), F.lit(i))])
+    text = normalized(month)
+    prefix = F.substring(text, 1, 3)
+    full = F.lower(F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), table[prefix]))
+    known = (F.length(text) == 3) | (text == full)
+    return F.when(known, table[prefix])
+
+
+def arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival totals per year and calendar month, month names normalized (null when unreadable)."""
+    recs = records(spark, data_dir).withColumn("month_no", month_number(F.col("month")).cast("int"))
+    return recs.groupBy("year", "month_no").agg(F.count(F.lit(1)).alias("records"), F.sum("count").alias("total"))
+
+
+COUNTRY_NAME_VARIANTS_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT lower(trim(country)) AS normalized, count(DISTINCT country) AS variants,
+       list_sort(list(DISTINCT country)) AS spellings, count(*) AS records, CAST(sum(count) AS BIGINT) AS total
+FROM r WHERE country IS NOT NULL GROUP BY 1 HAVING count(DISTINCT country) > 1
+"""
+
+MODE_LABEL_VARIANTS_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT wayin, CASE lower(trim(wayin)) WHEN 'air' THEN 'Air' WHEN 'land' THEN 'Land'
+                   WHEN 'sea' THEN 'Sea' WHEN 'river' THEN 'River' END AS resembles,
+       count(*) AS records, CAST(sum(count) AS BIGINT) AS total
+FROM r WHERE wayin NOT IN ('Air', 'Land', 'Sea', 'River') AND lower(trim(wayin)) IN ('air', 'land', 'sea', 'river')
+GROUP BY 1, 2
+"""
+
+ARRIVALS_BY_MONTH_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL}),
+m AS (SELECT *, lower(trim(month)) AS t FROM r),
+n AS (SELECT *, CASE WHEN length(t) = 3 OR t IN ('january','february','march','april','may','june','july',
+                     'august','september','october','november','december')
+                THEN list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                   substr(t, 1, 3)) END AS month_no FROM m)
+SELECT year, CAST(nullif(month_no, 0) AS INTEGER) AS month_no, count(*) AS records, CAST(sum(count) AS BIGINT) AS total
+FROM n GROUP BY 1, 2
+"""

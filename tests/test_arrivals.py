@@ -87,3 +87,24 @@ def test_dirty_fixture_totals(spark):
     assert A.first_invalid_count(recs) is not None
     reasons = dict(rows_of(A.quarantine(recs).select("line_no", "reason")))
     assert reasons == {4: "count", 6: "wayin", 7: "count", 8: "fields"}
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (A.country_name_variants, A.COUNTRY_NAME_VARIANTS_SQL),
+        (A.mode_label_variants, A.MODE_LABEL_VARIANTS_SQL),
+        (A.arrivals_by_month, A.ARRIVALS_BY_MONTH_SQL),
+    ],
+)
+def test_quality_reports_against_reference_sql(spark, sf_mid, query, sql):
+    assert_same(query(spark, sf_mid), sql, sf_mid)
+
+
+def test_month_numbers(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["January", "jan", " MAY ", "Sept", "Sep", "december", "Decembre", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    got = [r[0] for r in df.select(A.month_number(F.col("m"))).collect()]
+    assert got == [1, 1, 5, None, 9, 12, None, None, None]
