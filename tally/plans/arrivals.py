@@ -412,3 +412,84 @@ n AS (SELECT *, CASE WHEN length(t) = 3 OR t IN ('january','february','march','a
 SELECT year, CAST(nullif(month_no, 0) AS INTEGER) AS month_no, count(*) AS records, CAST(sum(count) AS BIGINT) AS total
 FROM n GROUP BY 1, 2
 """
+
+SPLIT_ARRIVALS_UNQUOTED_SQL = r"""
+WITH s AS (
+  SELECT line_id, string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',') AS f
+  FROM arrival_lines
+  WHERE (CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END) <> ''
+)
+SELECT line_id, f[1] AS continent, f[2] AS country, f[3] AS state, f[4] AS wayin,
+       CASE WHEN regexp_matches(f[5], '^\s*[+-]?[0-9]+\s*$')
+            THEN TRY_CAST(regexp_extract(f[5], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) END AS year,
+       f[6] AS month,
+       CASE WHEN regexp_matches(f[7], '^\s*[+-]?[0-9]+\s*$')
+            THEN TRY_CAST(regexp_extract(f[7], '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) END AS count
+FROM s
+"""
+
+ARRIVAL_COUNT_POLICIES_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT line_id, count_text, count AS count_or_null, coalesce(count, 0) AS count_or_zero, count IS NOT NULL AS valid
+FROM r
+"""
+
+DUPLICATE_ARRIVAL_LINES_SQL = r"""
+SELECT line, count(*) AS copies, min(line_id) AS first_line_id FROM arrival_lines
+WHERE (CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END) <> ''
+GROUP BY line HAVING count(*) > 1
+"""
+
+ARRIVAL_FILE_SUMMARY_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL}),
+l AS (SELECT file_name, count(*) AS lines,
+             count(*) FILTER (WHERE (CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1)
+                                     ELSE line END) = '') AS blank_lines,
+             min(line_id) AS first_line_id, max(line_id) AS last_line_id
+      FROM arrival_lines GROUP BY file_name),
+b AS (SELECT file_name, count(*) FILTER (WHERE count IS NULL) AS bad_counts FROM r GROUP BY file_name)
+SELECT l.file_name, lines, blank_lines, lines - blank_lines AS records, coalesce(bad_counts, 0) AS bad_counts,
+       first_line_id, last_line_id
+FROM l LEFT JOIN b USING (file_name)
+"""
+
+ARRIVALS_TOP_COUNTRIES_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL}),
+t AS (SELECT country, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY country)
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, country ASC NULLS LAST) AS INTEGER) AS pos,
+       country, total
+FROM t ORDER BY pos LIMIT 10
+"""
+
+ARRIVALS_BY_CONTINENT_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT continent, count(*) AS records, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY continent
+"""
+
+ARRIVALS_BY_COUNTRY_YEAR_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT country, year, count(*) AS records, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY country, year
+"""
+
+ARRIVALS_YEARLY_BY_MODE_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT year,
+       CAST(coalesce(sum(CASE WHEN wayin = 'Land' THEN coalesce(count, 0) END), 0) AS BIGINT) AS land,
+       CAST(coalesce(sum(CASE WHEN wayin = 'Sea' THEN coalesce(count, 0) END), 0) AS BIGINT) AS sea,
+       CAST(coalesce(sum(CASE WHEN wayin = 'Air' THEN coalesce(count, 0) END), 0) AS BIGINT) AS air,
+       CAST(coalesce(sum(CASE WHEN wayin = 'River' THEN coalesce(count, 0) END), 0) AS BIGINT) AS river
+FROM r GROUP BY year
+"""
+
+ARRIVALS_BAG_BY_COUNTRY_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL})
+SELECT country, list(struct_pack(wayin := wayin, count := count)
+                     ORDER BY wayin ASC NULLS FIRST, count ASC NULLS FIRST) AS records
+FROM r GROUP BY country
+"""
+
+ARRIVALS_REPORT_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL}),
+t AS (SELECT country, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY country)
+SELECT country, total FROM t WHERE NOT EXISTS (SELECT 1 FROM r WHERE count IS NULL)
+"""

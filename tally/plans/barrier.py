@@ -120,3 +120,15 @@ REPEATED_BARRIER_ENTRIES_SQL = """
 SELECT round_id, participant, count(DISTINCT seq) AS entries, min(seq) AS first_seq, max(seq) AS last_seq
 FROM barrier_entries GROUP BY round_id, participant HAVING count(DISTINCT seq) > 1
 """
+
+BARRIER_WAIT_TIMES_SQL = """
+WITH a AS (
+  SELECT round_id, participant, min(seq) AS seq FROM barrier_entries GROUP BY round_id, participant
+), r AS (
+  SELECT a.*, row_number() OVER (PARTITION BY round_id ORDER BY seq) AS k FROM a
+), o AS (SELECT round_id, min(entered_at) AS opened FROM barrier_entries GROUP BY round_id)
+SELECT r.round_id,
+       (epoch_us((SELECT min(e.entered_at) FROM barrier_entries e WHERE e.seq = r.seq)) - epoch_us(o.opened))
+       / 1000000.0 AS wait_seconds
+FROM r JOIN o USING (round_id) WHERE k = 10
+"""

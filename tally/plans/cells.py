@@ -142,3 +142,23 @@ WHERE NOT ((family = 'origin' AND qualifier IN ('continent', 'country'))
         OR (family = 'entry' AND qualifier IN ('state', 'wayin', 'year', 'month', 'count')))
 GROUP BY ALL
 """
+
+WIDE_ROWS_FROM_CELLS_SQL = f"""
+WITH c AS ({APPLY_CELL_PUTS_SQL})
+SELECT table_name, row_key,
+  struct_pack(
+    continent := max(CASE WHEN family = 'origin' AND qualifier = 'continent' THEN decode(value) END),
+    country := max(CASE WHEN family = 'origin' AND qualifier = 'country' THEN decode(value) END)) AS origin,
+  struct_pack(
+    state := max(CASE WHEN family = 'entry' AND qualifier = 'state' THEN decode(value) END),
+    wayin := max(CASE WHEN family = 'entry' AND qualifier = 'wayin' THEN decode(value) END),
+    year := max(CASE WHEN family = 'entry' AND qualifier = 'year' THEN decode(value) END),
+    month := max(CASE WHEN family = 'entry' AND qualifier = 'month' THEN decode(value) END),
+    count := max(CASE WHEN family = 'entry' AND qualifier = 'count' THEN decode(value) END)) AS entry
+FROM c
+WHERE (family = 'origin' AND qualifier IN ('continent', 'country'))
+   OR (family = 'entry' AND qualifier IN ('state', 'wayin', 'year', 'month', 'count'))
+GROUP BY table_name, row_key
+"""
+
+EXPORT_DATASET_SQL = "SELECT put_id, table_name, row_key, family, qualifier, value, written_at FROM cell_puts"

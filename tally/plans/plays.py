@@ -349,3 +349,73 @@ SELECT p.file_name, p.landed_at, p.lines, p.blank_lines,
        coalesce(m.malformed, 0) AS malformed, coalesce(s.songs, 0) AS songs
 FROM p LEFT JOIN m USING (file_name) LEFT JOIN s USING (file_name)
 """
+
+PARSE_PLAY_LINES_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL})
+SELECT line_id, file_name, landed_at, user_id, song_id, artist_id, song_title, artist_name, platform FROM r
+"""
+
+WELL_FORMED_PLAYS_SQL = f"""
+SELECT * FROM ({PLAY_RECORDS_SQL}) r
+WHERE n_fields IN (5, 6) AND user_id IS NOT NULL AND song_id IS NOT NULL AND artist_id IS NOT NULL
+  AND NOT (n_fields = 6 AND platform IS NOT NULL AND platform NOT IN ('mobile', 'web'))
+"""
+
+SONG_TITLE_CONFLICTS_SQL = f"""
+WITH w AS ({WELL_FORMED_PLAYS_SQL})
+SELECT song_id, count(DISTINCT song_title) AS titles, list_sort(list(DISTINCT song_title)) AS title_list,
+       count(*) AS plays
+FROM w GROUP BY song_id HAVING count(DISTINCT song_title) > 1
+"""
+
+ARTIST_NAME_CONFLICTS_SQL = f"""
+WITH w AS ({WELL_FORMED_PLAYS_SQL})
+SELECT artist_id, count(DISTINCT artist_name) AS names, list_sort(list(DISTINCT artist_name)) AS name_list,
+       count(*) AS plays
+FROM w GROUP BY artist_id HAVING count(DISTINCT artist_name) > 1
+"""
+
+SONG_COUNTS_PER_FILE_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL})
+SELECT file_name, song_title, artist_name, count(*) AS plays FROM r GROUP BY ALL
+"""
+
+ARTIST_PLAY_COUNTS_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL})
+SELECT artist_name, count(*) AS plays, count(DISTINCT song_title) AS songs FROM r GROUP BY artist_name
+"""
+
+TOP_SONGS_OVERALL_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL}),
+c AS (SELECT song_title, artist_name, count(*) AS plays FROM r GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song_title ASC NULLS LAST, artist_name ASC NULLS LAST)
+            AS INTEGER) AS pos, song_title, artist_name, plays
+FROM c ORDER BY pos LIMIT 10
+"""
+
+PLAYS_BY_PLATFORM_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL})
+SELECT platform, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM r GROUP BY platform
+"""
+
+RUNNING_SONG_COUNTS_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL})
+SELECT song_title, artist_name, count(*) AS plays FROM r GROUP BY ALL
+"""
+
+HOT_SONGS_CONSOLE_SQL = f"""
+WITH r AS ({PLAY_RECORDS_SQL}),
+c AS (SELECT file_name, song_title, artist_name, count(*) AS plays FROM r GROUP BY ALL),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY plays DESC,
+             song_title ASC NULLS LAST, artist_name ASC NULLS LAST) AS INTEGER) AS line_no FROM c)
+SELECT file_name, line_no,
+       CASE WHEN line_no <= 10
+            THEN coalesce(song_title, '') || ', ' || coalesce(artist_name, '') || ': ' || plays
+                 || ' streaming right now!'
+            ELSE '...' END AS text
+FROM k WHERE line_no <= 11
+"""
+
+WRITE_ENCODED_SQL = "SELECT line FROM play_lines"
+
+IMPORT_DATASET_SQL = "SELECT line_id, file_name, landed_at, line_no, line FROM play_lines"

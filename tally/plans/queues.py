@@ -202,3 +202,32 @@ SELECT g.queue_name, g.hour_start,
   - (SELECT count(*) FROM it WHERE it.queue_name = g.queue_name AND taken_at < g.hour_start + INTERVAL 1 HOUR) AS backlog
 FROM grid g
 """
+
+PENDING_BY_PRODUCER_SQL = f"""
+WITH i AS ({ITEMS_SQL}),
+m AS (SELECT i.*, seq IN (SELECT seq FROM queue_claims) AS taken FROM i)
+SELECT queue_name, producer_id, count(*) AS items, count(*) FILTER (WHERE NOT taken) AS pending,
+       min(seq) FILTER (WHERE NOT taken) AS oldest_pending_seq
+FROM m GROUP BY ALL
+"""
+
+DOUBLE_CLAIMS_SQL = """
+SELECT seq, count(DISTINCT consumer) AS consumers, min(taken_at) AS first_taken_at
+FROM queue_claims GROUP BY seq HAVING count(DISTINCT consumer) > 1
+"""
+
+ORPHAN_CLAIMS_SQL = "SELECT DISTINCT seq, consumer, taken_at FROM queue_claims WHERE seq NOT IN (SELECT seq FROM queue_items)"
+
+FEED_COMPLETENESS_SQL = """
+SELECT producer_id, max(producer_seq) AS last_seq, count(DISTINCT producer_seq) AS received,
+       max(producer_seq) - count(DISTINCT producer_seq) AS missing,
+       max(producer_seq) = count(DISTINCT producer_seq) AS complete
+FROM queue_items WHERE producer_id IS NOT NULL GROUP BY producer_id
+"""
+
+CLAIMS_PER_CONSUMER_SQL = """
+SELECT consumer, count(DISTINCT seq) AS items, min(taken_at) AS first_taken_at, max(taken_at) AS last_taken_at
+FROM queue_claims GROUP BY consumer
+"""
+
+DRAIN_QUEUE_ONCE_SQL = f"SELECT seq, queue_name, producer_id, producer_seq, payload, enqueued_at FROM ({ITEMS_SQL})"

@@ -95,3 +95,7 @@ def write_encoded(spark: SparkSession, data_dir: str, target: str | None = None,
     target = target or f"{run_dir(spark, 'encoded')}/play_lines"
     write_encoded_lines(read_table(spark, data_dir, "play_lines"), "line", target, encoding)
     return read_encoded_lines(spark, target, encoding)
+
+
+# Reference SQL (DuckDB dialect): a round trip returns its input unchanged.
+STAGE_ROUND_TRIP_SQL = "SELECT line_id, file_name, line_no, line FROM arrival_lines"

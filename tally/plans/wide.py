@@ -100,3 +100,29 @@ SELECT row_key, struct_pack(continent := continent, country := country) AS origi
        struct_pack(state := state, wayin := wayin, year := year, month := month, count := count) AS entry
 FROM w
 """
+
+
+def load_count_sql(records_sql: str) -> str:
+    return f"SELECT count(*) AS loaded_rows FROM ({records_sql})"
+
+
+def arrival_cells_sql(records_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) for the seven text cells of every loaded row."""
+    return f"""
+WITH w AS ({wide_rows_sql(records_sql)})
+SELECT row_key, 'origin' AS family, 'continent' AS qualifier, continent AS value FROM w
+UNION ALL SELECT row_key, 'origin', 'country', country FROM w
+UNION ALL SELECT row_key, 'entry', 'state', state FROM w
+UNION ALL SELECT row_key, 'entry', 'wayin', wayin FROM w
+UNION ALL SELECT row_key, 'entry', 'year', year FROM w
+UNION ALL SELECT row_key, 'entry', 'month', month FROM w
+UNION ALL SELECT row_key, 'entry', 'count', count FROM w
+"""
+
+
+def encode_arrival_cells_sql(records_sql: str) -> str:
+    return f"""
+SELECT encode(row_key) AS row_key, encode(family) AS family, encode(qualifier) AS qualifier,
+       encode(value) AS value
+FROM ({arrival_cells_sql(records_sql)})
+"""

@@ -23,7 +23,7 @@ def norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+        return tuple(norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
     return value
