@@ -66,11 +66,15 @@ def stage_round_trip(spark: SparkSession, data_dir: str, staging: str | None = N
     return read_dataset(spark, f"{output}/exported", "parquet")
 
 
-def import_dataset(spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "orc") -> DataFrame:
-    """Copy the play lines into shared storage in another format and read them back."""
+def import_dataset(spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "orc",
+                   overwrite: bool = False) -> DataFrame:
+    """Copy the play lines into shared storage in another format and read them back.
+
+    The target folder is created; an existing one is an error unless `overwrite`.
+    """
     target = target or f"{run_dir(spark, 'import')}/play_lines.{fmt}"
     source = read_table(spark, data_dir, "play_lines")
-    copy_dataset(source, target, fmt)
+    copy_dataset(source, target, fmt, "overwrite" if overwrite else "errorifexists")
     return read_dataset(spark, target, fmt, schema_ddl(source))
 
 

@@ -55,3 +55,15 @@ def test_ranking_and_strict_report(scratch):
     assert failed.returncode == 1
     assert "invalid count" in failed.stderr
     assert not os.path.exists(f"{scratch}/report")
+
+
+def test_parse_job_keeps_every_record_and_quarantines_bad_ones(scratch):
+    write_folder(scratch)
+    done = run("parse-arrivals", f"{scratch}/in", f"{scratch}/rec", f"{scratch}/bad")
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+
+    records = pq.read_table(f"{scratch}/rec").to_pylist()
+    bad = pq.read_table(f"{scratch}/bad").to_pylist()
+    assert len(records) == 6
+    assert sorted(r["reason"] for r in bad) == ["count"]

@@ -20,6 +20,8 @@ def test_import_fails_when_target_exists(spark, sf_small, scratch):
     S.import_dataset(spark, sf_small, target=f"{scratch}/imp")
     with pytest.raises(Exception):
         S.import_dataset(spark, sf_small, target=f"{scratch}/imp")
+    again = S.import_dataset(spark, sf_small, target=f"{scratch}/imp", overwrite=True)
+    assert S.same_rows(read_table(spark, sf_small, "play_lines"), again)
 
 
 def test_export_leaves_source_and_matches(spark, sf_small, scratch):
