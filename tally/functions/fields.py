@@ -31,13 +31,23 @@ def unquote(field: Column) -> Column:
     text after the closing quote kept; fields not starting with a quote unchanged."""
     body = F.regexp_extract(field, r'^"([^"]*(?:""[^"]*)*)', 1)
     after_close = F.substr(field, F.length(body) + 3, F.lit(1 << 30))
-    return F.when(field.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), after_close)).otherwise(field)
+    # The usual case, "text" with no other quote inside, needs no regular expression.
+    plain = field.endswith('"') & (F.length(field) >= 2) & (F.locate('"', field, 2) == F.length(field))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(plain, F.substr(field, F.lit(2), F.length(field) - 2))
+        .otherwise(F.concat(F.replace(body, F.lit('""'), F.lit('"')), after_close))
+    )
+
+
+def raw_csv_fields(line: Column) -> Column:
+    """Quote-aware split of one CSV line into its raw fields, quotes still in place."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
 def csv_fields(line: Column) -> Column:
     """Quote-aware split of one CSV line into an array of field values."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    return F.transform(raw, unquote)
+    return F.transform(raw_csv_fields(line), unquote)
 
 
 def comma_fields(line: Column) -> Column:

@@ -133,8 +133,7 @@ def arrival_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: lines, blank lines, records, bad counts and its line_id span."""
     lines = arrival_lines(spark, data_dir)
     text = strip_one_cr(F.col("line"))
-    fields = csv_fields(text)
-    count_text = field_at(fields, 6)
+    count_text = field_at(csv_fields(text), 6)
     bad_count = (text != "") & int_or_null(count_text, "bigint").isNull()
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
