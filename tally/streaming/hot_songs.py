@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.plays import SONG, hot_songs_of, play_records, song_line
-from tally.streaming.files import watch_lines, with_trigger
+from tally.streaming.files import start_with_partitions, watch_lines, with_trigger
 
 ELLIPSIS = "..."
 
@@ -36,12 +36,17 @@ def print_batch(batch_id: int, lines: list[str]) -> None:
 
 def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint: str, k: int = 10,
                     trigger: str = "1 second", files_per_batch: int | None = 1, by_file: bool = True,
-                    printer: Callable[[int, list[str]], None] | None = print_batch) -> StreamingQuery:
+                    printer: Callable[[int, list[str]], None] | None = print_batch,
+                    batch_partitions: int | None = None) -> StreamingQuery:
     """Start the stream; each batch stores its top k (+1 marker row) and prints its top k.
 
     With `by_file` the rows are ranked per landed file, otherwise per batch,
-    whatever files the trigger interval collected.
+    whatever files the trigger interval collected. A batch of a few files
+    needs only a few shuffle partitions; by default 4 per file when the batch
+    size is fixed, else the session's setting.
     """
+    if batch_partitions is None and files_per_batch:
+        batch_partitions = 4 * files_per_batch
     group = "file_name" if by_file else "batch_id"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +65,7 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, trigger).start()
+    return start_with_partitions(with_trigger(writer, trigger), spark, batch_partitions)
 
 
 def hot_songs_rows(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
