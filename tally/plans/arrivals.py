@@ -198,8 +198,8 @@ def strict_ranking(recs: DataFrame) -> DataFrame:
 def arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict ranking, or no rows at all when any record has an invalid count.
 
-    The validation reads only the rows that fail it (at most one reaches the
-    driver); the writing job raises InvalidCountError at that point instead.
+    The validation fetches at most one failing row; the command-line job
+    raises InvalidCountError at that point instead and writes nothing.
     """
     recs = records(spark, data_dir)
     if first_invalid_count(recs) is not None:

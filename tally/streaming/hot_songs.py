@@ -40,6 +40,9 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
                     batch_partitions: int | None = None) -> StreamingQuery:
     """Start the stream; each batch stores its top k (+1 marker row) and prints its top k.
 
+    Raising `files_per_batch` keeps up with faster landing: rows stay ranked
+    per file, and at most k + 1 rows per file reach the driver for printing.
+
     With `by_file` the rows are ranked per landed file, otherwise per batch,
     whatever files the trigger interval collected. A batch of a few files
     needs only a few shuffle partitions; by default 4 per file when the batch
@@ -56,8 +59,12 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
             ranked = ranked.persist()
         ranked.drop("batch_id").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         if printer is not None:
-            order = ["file_name", "pos"] if by_file else ["pos"]
-            printer(batch_id, console_lines(ranked.orderBy(*order).limit(k + 1).collect(), k))
+            if by_file:
+                rows = ranked.orderBy("file_name", "pos").collect()
+                for name in sorted({r.file_name for r in rows}):
+                    printer(batch_id, console_lines([r for r in rows if r.file_name == name], k))
+            else:
+                printer(batch_id, console_lines(ranked.orderBy("pos").limit(k + 1).collect(), k))
             ranked.unpersist()
 
     writer = (

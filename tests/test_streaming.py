@@ -90,3 +90,16 @@ def test_drain_once_is_exactly_once(spark, scratch):
     D.drain_once(spark, f"{scratch}/land/*", f"{scratch}/t", f"{scratch}/ck")
     got = sorted(r.seq for r in D.drained(spark, f"{scratch}/t").collect())
     assert got == list(range(1, 21))
+
+
+def test_several_files_per_batch_still_rank_per_file(spark, scratch):
+    drop_file(f"{scratch}/land", "plays/e0/a.txt", FIRST, 1_700_000_000)
+    drop_file(f"{scratch}/land", "plays/e0/b.txt", SECOND, 1_700_000_100)
+    printed = []
+    q = H.start_hot_songs(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck", k=2, trigger=AVAILABLE_NOW,
+                          files_per_batch=2, printer=lambda bid, lines: printed.append((bid, lines)))
+    q.awaitTermination()
+    assert printed == [
+        (0, ["Tide, Mara: 3 streaming right now!", "Ember, Olo: 1 streaming right now!", "..."]),
+        (0, ["Ember, Olo: 1 streaming right now!"]),
+    ]
