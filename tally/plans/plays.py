@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.fields import comma_fields, field_at, int_or_null
+from tally.functions.time import utc_hour
 from tally.operators.aggregate import asc, desc, rank_within, top_k
 from tally.operators.numbering import ROWS_PER_BUCKET, min_after
 from tally.operators.sketches import frequent_items
@@ -115,14 +116,14 @@ def late_play_files(spark: SparkSession, data_dir: str, rows_per_bucket: int = R
     spans = late.select(
         "folder", "file_name", "landed_at", "lines",
         F.explode(
-            F.sequence(F.date_trunc("hour", "_first_later"), F.date_trunc("hour", "landed_at"), hour)
+            F.sequence(utc_hour("_first_later"), utc_hour("landed_at"), hour)
         ).alias("_hour"),
     )
     others = files.select(
         F.col("folder").alias("o_folder"),
         F.col("file_name").alias("o_name"),
         F.col("landed_at").alias("o_landed"),
-        F.date_trunc("hour", "landed_at").alias("o_hour"),
+        utc_hour("landed_at").alias("o_hour"),
     )
     pairs = spans.join(
         others,
@@ -252,7 +253,7 @@ def top_songs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_songs_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir).withColumn("hour_start", F.date_trunc("hour", "landed_at"))
+    recs = records(spark, data_dir).withColumn("hour_start", utc_hour("landed_at"))
     return hot_songs_of(recs, "hour_start")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.functions.time import utc_hour
 from tally.operators.aggregate import rank_within
 from tally.operators.numbering import number_rows, previous_value
 from tally.sources.tables import read_table
@@ -127,7 +128,7 @@ def claims_per_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour(c):
-    return F.date_trunc("hour", c)
+    return utc_hour(c)
 
 
 def queue_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,19 @@ def test_int_or_fail_raises(spark):
 def test_strip_one_cr(spark):
     df = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",), ("\r",)], "line string")
     assert [r[0] for r in df.select(strip_one_cr(F.col("line"))).collect()] == ["a\r", "b", "c", ""]
+
+
+def test_utc_hour_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from tally.functions.time import utc_hour
+
+    df = spark.createDataFrame([(1_700_001_234_567_890,)], "us long").select(F.timestamp_micros("us").alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_micros(utc_hour("ts"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = dt.datetime(2023, 11, 14, 22, 0, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
+    assert got == expected
