@@ -4,11 +4,16 @@ Each run reads only files that landed since the previous run (the checkpoint
 lists them), drops items whose seq is already in the target or repeated in
 the batch, appends the rest and stops. A batch replayed after a failure finds
 its items already stored and adds nothing.
+
+The target is partitioned by seq block, and a batch compares itself only with
+the blocks its own items fall in, so its cost follows the batch, not the
+whole target.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.sinks.tables import hadoop_fs
 
@@ -22,17 +27,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+BLOCK = "seq_block"
+
+
 def drain_once(spark: SparkSession, landing: str, target: str, checkpoint: str,
-               files_per_batch: int | None = None, schema: str = ITEM_SCHEMA, key: str = "seq") -> int:
+               files_per_batch: int | None = None, schema: str = ITEM_SCHEMA, key: str = "seq",
+               block_size: int = 1_000_000) -> int:
     """Move every newly landed item into `target` once, then stop; returns batches run."""
     ran = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates([key])
-        if _exists(spark, target):
-            stored = spark.read.schema(schema).parquet(target).select(key)
-            fresh = fresh.join(stored, key, "left_anti")
-        fresh.write.mode("append").parquet(target)
+        fresh = batch.dropDuplicates([key]).withColumn(BLOCK, F.floor(F.col(key) / block_size).cast("long"))
+        blocks = [r[0] for r in fresh.select(BLOCK).distinct().collect()]
+        if blocks and _exists(spark, target):
+            stored = spark.read.schema(f"{schema}, {BLOCK} bigint").parquet(target)
+            stored = stored.where(F.col(BLOCK).isin(blocks)).select(BLOCK, key)
+            fresh = fresh.join(stored, [BLOCK, key], "left_anti")
+        fresh.write.mode("append").partitionBy(BLOCK).parquet(target)
         ran.append(batch_id)
 
     reader = spark.readStream.schema(schema)
@@ -50,4 +61,5 @@ def drain_once(spark: SparkSession, landing: str, target: str, checkpoint: str,
 
 
 def drained(spark: SparkSession, target: str, schema: str = ITEM_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
+    columns = [part.split()[0] for part in schema.split(",")]
+    return spark.read.schema(f"{schema}, {BLOCK} bigint").parquet(target).select(*columns)

@@ -103,3 +103,16 @@ def test_several_files_per_batch_still_rank_per_file(spark, scratch):
         (0, ["Tide, Mara: 3 streaming right now!", "Ember, Olo: 1 streaming right now!", "..."]),
         (0, ["Ember, Olo: 1 streaming right now!"]),
     ]
+
+
+def test_drain_compares_only_touched_blocks(spark, scratch):
+    schema = D.ITEM_SCHEMA
+    df = spark.createDataFrame([(i, "q", 1, i, 1, None) for i in range(1, 41)], schema)
+    df.where("seq <= 25").coalesce(1).write.parquet(f"{scratch}/land/p1")
+    D.drain_once(spark, f"{scratch}/land/*", f"{scratch}/t", f"{scratch}/ck", block_size=10)
+    df.where("seq >= 21").coalesce(1).write.parquet(f"{scratch}/land/p2")
+    D.drain_once(spark, f"{scratch}/land/*", f"{scratch}/t", f"{scratch}/ck", block_size=10)
+    assert sorted(r.seq for r in D.drained(spark, f"{scratch}/t").collect()) == list(range(1, 41))
+    assert sorted(p for p in os.listdir(f"{scratch}/t") if p.startswith("seq_block=")) == [
+        f"seq_block={b}" for b in range(5)
+    ]
