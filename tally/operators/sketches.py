@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
+def misra_gries(counts: pd.DataFrame, name: str, capacity: int) -> pd.DataFrame:
     """Keep the `capacity` largest counters after subtracting the next-largest count."""
     if len(counts) <= capacity:
         return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    ordered = counts.sort_values(name, ascending=False, kind="stable")
+    cut = ordered[name].iloc[capacity]
+    kept = ordered.iloc[:capacity].copy()
+    kept[name] = kept[name] - cut
+    return kept[kept[name] > 0]
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], error: float, name: str = "count_est") -> DataFrame:
@@ -31,19 +32,26 @@ def frequent_items(df: DataFrame, keys: Sequence[str], error: float, name: str =
 
     Every returned estimate is at most the true count and at least the true
     count minus error * N; every key with more than error * N rows is returned.
+    A task holds one Arrow batch plus at most a few times 1/error counters.
     """
     keys = list(keys)
     capacity = math.ceil(1.0 / error)
     schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys) + f", `{name}` bigint"
 
+    def merge(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        both = pd.concat(parts, ignore_index=True)
+        return both.groupby(keys, dropna=False, as_index=False, sort=False)[name].sum()
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[keys] for b in batches]
-        if not parts:
+        summary = None
+        for batch in batches:
+            counts = batch[keys].value_counts(dropna=False).rename(name).reset_index()
+            summary = counts if summary is None else merge([summary, counts])
+            if len(summary) > 4 * capacity:
+                summary = misra_gries(summary, name, capacity)
+        if summary is None:
             return
-        frame = pd.concat(parts, ignore_index=True)
-        counts = frame.value_counts(subset=keys, dropna=False)
-        kept = misra_gries(counts, capacity)
-        out = kept.rename(name).reset_index()
+        out = misra_gries(summary, name, capacity)
         out[name] = out[name].astype("int64")
         yield out
 

@@ -83,3 +83,24 @@ def test_small_batches_reset_counts(spark):
 def test_late_files_with_many_name_ranges(spark, sf_mid):
     # Tiny ranges force the later-name minimum to be carried across range borders.
     assert_same(P.late_play_files(spark, sf_mid, rows_per_bucket=3), P.LATE_PLAY_FILES_SQL, sf_mid)
+
+
+def test_frequent_items_bound_with_tiny_capacity(spark):
+    from tally.operators.sketches import frequent_items
+
+    # Made-up skewed keys, with nulls, over many small Arrow batches.
+    rows = [(f"k{i % 7}" if i % 3 else f"rare{i}", None if i % 11 == 0 else "a") for i in range(4000)]
+    df = spark.createDataFrame(rows, "t string, a string").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        est = {(r.t, r.a): r.n for r in frequent_items(df, ["t", "a"], 0.05, "n").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exact = {}
+    for key in rows:
+        exact[key] = exact.get(key, 0) + 1
+    for key, n in est.items():
+        assert exact[key] - 0.05 * len(rows) <= n <= exact[key]
+    for key, n in exact.items():
+        if n > 0.05 * len(rows):
+            assert key in est
