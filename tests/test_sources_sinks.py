@@ -27,6 +27,27 @@ def test_read_text_files_numbers_lines(spark, scratch):
     ]
 
 
+def test_read_text_files_numbers_a_file_read_in_many_splits(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    # Made-up lines of uneven length, with blank lines and CRs, so split borders fall mid-line.
+    lines = [("x" * (i % 37)) + ("\r" if i % 11 == 0 else "") for i in range(3000)]
+    with open(f"{scratch}/in/big.txt", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(f"{scratch}/in/small.txt", "w", newline="") as f:
+        f.write("a\nb\n")
+    key, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set(key, "4096")
+    try:
+        df = read_text_files(spark, scratch + "/in")
+        splits = spark.read.text(f"{scratch}/in/big.txt").select("_metadata.file_block_start").distinct().count()
+        rows = sorted((r.file_name, r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert splits > 1
+    expected = [("big.txt", i + 1, text) for i, text in enumerate(lines)] + [("small.txt", 1, "a"), ("small.txt", 2, "b")]
+    assert rows == sorted(expected)
+
+
 def test_read_delimited_policies(spark, scratch):
     make_folder(scratch)
     plain = read_delimited(spark, scratch + "/in", {"a": "string", "n": "int", "c": "string"})
