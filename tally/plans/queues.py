@@ -119,6 +119,34 @@ def claim_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return per.select("queue_name", "items", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
+def claim_latency_by_consumer(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per consumer, the queue items it took and how fast, to spot slow consumers.
+
+    A consumer's latency for an item is its own earliest non-null taken_at
+    minus the item's enqueued_at; claims naming no item are left out. Columns:
+    consumer, items (distinct items it took), first_takes (items where its
+    take is the earliest of all consumers, ties counting for each), and
+    approximate p50/p90/p99 seconds (rank error about items/accuracy). All
+    joins are keyed by seq; the quantiles combine map-side, so a consumer
+    holding most claims is summarized in every task before the shuffle.
+    """
+    taken = claims(spark, data_dir).where(F.col("taken_at").isNotNull())
+    own = taken.groupBy("consumer", "seq").agg(F.min("taken_at").alias("taken_at"))
+    first = first_takes(taken).withColumnRenamed("taken_at", "_first")
+    joined = items(spark, data_dir).select("seq", "enqueued_at").join(own, "seq").join(first, "seq")
+    seconds = (F.unix_micros("taken_at") - F.unix_micros("enqueued_at")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(seconds, [0.5, 0.9, 0.99], accuracy)
+    per = joined.groupBy("consumer").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count(F.when(F.col("taken_at") == F.col("_first"), 1)).alias("first_takes"),
+        q.alias("_q"),
+    )
+    return per.select(
+        "consumer", "items", "first_takes",
+        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+    )
+
+
 def claims_per_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims(spark, data_dir).groupBy("consumer").agg(
         F.count_distinct("seq").alias("items"),

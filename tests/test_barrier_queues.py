@@ -66,6 +66,35 @@ def test_latency_quantiles_rank_bounds(spark, sf_mid):
             assert any(abs(k - target) <= 0.01 * len(values) for k in ranks)
 
 
+CONSUMER_TAKES_SQL = """
+WITH i AS (SELECT DISTINCT seq, enqueued_at FROM queue_items),
+     c AS (SELECT consumer, seq, min(taken_at) AS taken_at FROM queue_claims
+           WHERE taken_at IS NOT NULL GROUP BY ALL),
+     f AS (SELECT seq, min(taken_at) AS first FROM c GROUP BY seq)
+SELECT consumer, (epoch_us(taken_at) - epoch_us(enqueued_at)) / 1e6 AS latency, taken_at = first AS was_first
+FROM c JOIN i USING (seq) JOIN f USING (seq)
+"""
+
+
+def test_latency_by_consumer_counts_and_rank_bounds(spark, sf_mid):
+    import math
+
+    per_consumer = {}
+    for consumer, latency, was_first in duck(CONSUMER_TAKES_SQL, sf_mid):
+        per_consumer.setdefault(consumer, []).append((latency, was_first))
+    got = Q.claim_latency_by_consumer(spark, sf_mid).collect()
+    assert sorted(r.consumer for r in got) == sorted(per_consumer)
+    for r in got:
+        takes = per_consumer[r.consumer]
+        values = sorted(v for v, _ in takes)
+        assert r["items"] == len(values)
+        assert r.first_takes == sum(1 for _, first in takes if first)
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - value) < 1e-6]
+            assert any(abs(k - target) <= 0.01 * len(values) for k in ranks)
+
+
 def test_pending_and_claims_against_sql(spark, sf_mid):
     want = duck(
         """WITH i AS (SELECT DISTINCT * FROM queue_items)
