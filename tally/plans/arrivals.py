@@ -235,13 +235,24 @@ def arrivals_top_states_per_country(spark: SparkSession, data_dir: str) -> DataF
 def arrivals_bag_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the sorted bag of (wayin, count) records, repeats kept.
 
-    The whole bag of a country is one array, so its largest group must fit in
-    one task's memory; totals should use the aggregations above instead.
+    Equal records are counted before the shuffle (map-side combine), so a hot
+    country moves one (wayin, count, repeats) run per distinct record rather
+    than every record; the runs are sorted and expanded back into the full bag
+    after the shuffle. The finished bag of a country is still one array value.
     """
     recs = records(spark, data_dir)
-    return recs.groupBy("country").agg(
-        F.sort_array(F.collect_list(F.struct("wayin", "count"))).alias("records")
+    runs = recs.groupBy("country", "wayin", "count").agg(F.count(F.lit(1)).alias("n"))
+    sorted_runs = F.sort_array(F.collect_list(F.struct("wayin", "count", "n")))
+    bag = F.flatten(
+        F.transform(
+            sorted_runs,
+            lambda r: F.array_repeat(
+                F.struct(r["wayin"].alias("wayin"), r["count"].alias("count")),
+                r["n"].cast("int"),
+            ),
+        )
     )
+    return runs.groupBy("country").agg(bag.alias("records"))
 
 
 def unmatched_modes(spark: SparkSession, data_dir: str) -> DataFrame:
