@@ -7,7 +7,7 @@ operations over those records, planned by Catalyst with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.fields import (
@@ -396,6 +396,41 @@ def arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.groupBy("year", "month_no").agg(F.count(F.lit(1)).alias("records"), F.sum("count").alias("total"))
 
 
+def month_over_month(recs: DataFrame) -> DataFrame:
+    """Per country and calendar month, the total and its change from the country's previous month.
+
+    `recs` holds typed records (`country`, `year`, `month`, `count`). Records
+    whose year or month cannot be read have no place in time and are left to
+    `arrivals_by_month`, which reports them under a null month. Bad counts are
+    skipped. The window runs over monthly totals after a map-side combined
+    aggregation, so a country holds one row per month it reported, however
+    many records it has.
+    """
+    placed = recs.withColumn("month_no", month_number(F.col("month")).cast("int")).where(
+        F.col("year").isNotNull() & F.col("month_no").isNotNull()
+    )
+    monthly = placed.groupBy("country", "year", "month_no").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("count").alias("total")
+    )
+    w = Window.partitionBy("country").orderBy("year", "month_no")
+    index = F.col("year") * 12 + F.col("month_no")
+    return monthly.select(
+        "country",
+        "year",
+        "month_no",
+        "records",
+        "total",
+        F.lag("total").over(w).alias("prev_total"),
+        (F.col("total") - F.lag("total").over(w)).alias("change"),
+        (index - F.lag(index).over(w)).alias("months_since_prev"),
+    )
+
+
+def arrivals_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month arrival totals per country over the landed arrival lines."""
+    return month_over_month(records(spark, data_dir))
+
+
 COUNTRY_NAME_VARIANTS_SQL = f"""
 WITH r AS ({ARRIVAL_RECORDS_SQL})
 SELECT lower(trim(country)) AS normalized, count(DISTINCT country) AS variants,
@@ -423,6 +458,22 @@ SELECT year, CAST(nullif(month_no, 0) AS INTEGER) AS month_no, count(*) AS recor
 FROM n GROUP BY 1, 2
 """
 
+ARRIVALS_MONTH_OVER_MONTH_SQL = f"""
+WITH r AS ({ARRIVAL_RECORDS_SQL}),
+m AS (SELECT *, lower(trim(month)) AS t FROM r),
+n AS (SELECT *, CASE WHEN length(t) = 3 OR t IN ('january','february','march','april','may','june','july',
+                     'august','september','october','november','december')
+                THEN nullif(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                          substr(t, 1, 3)), 0) END AS month_no FROM m),
+g AS (SELECT country, year, CAST(month_no AS INTEGER) AS month_no, count(*) AS records, CAST(sum(count) AS BIGINT) AS total
+      FROM n WHERE year IS NOT NULL AND month_no IS NOT NULL GROUP BY 1, 2, 3)
+SELECT country, year, month_no, records, total,
+       lag(total) OVER w AS prev_total,
+       total - lag(total) OVER w AS change,
+       year * 12 + month_no - lag(year * 12 + month_no) OVER w AS months_since_prev
+FROM g WINDOW w AS (PARTITION BY country ORDER BY year, month_no)
+"""
+
 SPLIT_ARRIVALS_UNQUOTED_SQL = r"""
 WITH s AS (
   SELECT line_id, string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',') AS f

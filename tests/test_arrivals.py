@@ -95,6 +95,7 @@ def test_dirty_fixture_totals(spark):
         (A.country_name_variants, A.COUNTRY_NAME_VARIANTS_SQL),
         (A.mode_label_variants, A.MODE_LABEL_VARIANTS_SQL),
         (A.arrivals_by_month, A.ARRIVALS_BY_MONTH_SQL),
+        (A.arrivals_month_over_month, A.ARRIVALS_MONTH_OVER_MONTH_SQL),
     ],
 )
 def test_quality_reports_against_reference_sql(spark, sf_mid, query, sql):
@@ -108,3 +109,28 @@ def test_month_numbers(spark):
     df = spark.createDataFrame([(t,) for t in texts], "m string")
     got = [r[0] for r in df.select(A.month_number(F.col("m"))).collect()]
     assert got == [1, 1, 5, None, 9, 12, None, None, None]
+
+
+def test_month_over_month_steps(spark):
+    # Made-up monthly records: a skipped month, a month with only a bad count,
+    # an unreadable month name, an unreadable year and a null country.
+    rows = [
+        ("Avalon", 2020, "Jan", 10),
+        ("Avalon", 2020, "jan", 5),
+        ("Avalon", 2020, "March", 20),
+        ("Avalon", 2020, "Apr", None),
+        ("Avalon", 2021, "January", 1),
+        ("Avalon", 2021, "Smarch", 7),
+        ("Avalon", None, "May", 9),
+        (None, 2020, "Feb", 3),
+        (None, 2020, " FEB ", 4),
+    ]
+    recs = spark.createDataFrame(rows, "country string, year int, month string, count bigint")
+    got = sorted(A.month_over_month(recs).collect(), key=lambda r: (r.country or "", r.year, r.month_no))
+    assert [tuple(r) for r in got] == [
+        (None, 2020, 2, 2, 7, None, None, None),
+        ("Avalon", 2020, 1, 2, 15, None, None, None),
+        ("Avalon", 2020, 3, 1, 20, 15, 5, 2),
+        ("Avalon", 2020, 4, 1, None, 20, None, 1),
+        ("Avalon", 2021, 1, 1, 1, None, None, 9),
+    ]
