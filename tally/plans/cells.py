@@ -5,6 +5,11 @@ greatest written_at, then the greatest put_id, whatever order writes arrive
 in; a winning null value is a delete. Winners are found with one grouped max
 over a struct, which combines map-side, so a hot cell never lands whole in
 one task.
+
+The stored state hashes cells into a fixed number of buckets. A merge reads
+and rewrites only the buckets its writes touch; every other bucket stays in
+the version that last wrote it, so a small batch of writes costs its buckets,
+not the whole state.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tally.plans.wide import FAMILIES
 from tally.session import run_dir
-from tally.sinks.tables import read_latest, write_next
+from tally.sinks.tables import bucket_count, read_latest_buckets, write_next_buckets, versions
 from tally.sources.tables import read_table
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
@@ -37,22 +42,44 @@ def winners(put_rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_cells(spark: SparkSession, state_root: str, new_puts: DataFrame) -> int:
+# Buckets of a new cell state; a state keeps the count it was first written with.
+STATE_BUCKETS = 64
+
+
+def cell_bucket(buckets: int):
+    """The state bucket of a cell: a 64-bit hash of its four key columns, modulo `buckets`."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(buckets)).cast("int")
+
+
+def upsert_cells(spark: SparkSession, state_root: str, new_puts: DataFrame, buckets: int = STATE_BUCKETS) -> int:
     """Merge `new_puts` into the versioned state under `state_root`; returns the new version.
 
     The state keeps deletes, so a write that arrives later with an older
     written_at still loses to them. Merging is a max, so applying the same
-    writes again, or in any split into batches, gives the same state.
+    writes again, or in any split into batches, gives the same state. Only the
+    buckets the writes touch are read and rewritten; the list of touched
+    buckets holds at most `buckets` numbers.
     """
-    current = read_latest(spark, state_root, PUT_SCHEMA)
+    buckets = bucket_count(spark, state_root, buckets)
     cols = ["put_id", *CELL, "value", "written_at"]
-    merged = winners(current.select(*cols).unionByName(new_puts.select(*cols)))
-    return write_next(merged.select(*cols), state_root)
+    incoming = new_puts.select(*cols)
+    touched = sorted(r[0] for r in incoming.select(cell_bucket(buckets).alias("b")).distinct().collect())
+    if not touched:
+        return versions(spark, state_root)[0] or 0
+    current = read_latest_buckets(spark, state_root, PUT_SCHEMA, touched)
+    merged = winners(current.select(*cols).unionByName(incoming)).select(*cols, cell_bucket(buckets).alias("bucket"))
+    # Each touched bucket is spread over several tasks by a second, independent
+    # hash, so the rewrite uses every shuffle partition and no task writes a
+    # whole bucket; a task still writes only a few bucket folders.
+    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
+    part = F.pmod(F.hash(*[F.col(c) for c in CELL]), F.lit(spread))
+    laid_out = merged.repartition("bucket", part.alias("_part")) if spread > 1 else merged.repartition("bucket")
+    return write_next_buckets(laid_out, state_root)
 
 
 def current_cells(spark: SparkSession, state_root: str) -> DataFrame:
     """Live cells of the state: one row per cell whose winner has a value."""
-    state = read_latest(spark, state_root, PUT_SCHEMA)
+    state = read_latest_buckets(spark, state_root, PUT_SCHEMA)
     return state.where(F.col("value").isNotNull()).select(*CELL, "value", "written_at", "put_id")
 
 

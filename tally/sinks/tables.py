@@ -70,3 +70,62 @@ def write_next(df: DataFrame, root: str) -> int:
     number = highest + 1
     df.write.mode("errorifexists").parquet(f"{root}/version={number}")
     return number
+
+
+def bucket_count(spark: SparkSession, root: str, wanted: int) -> int:
+    """The bucket count of the bucketed state under `root`, fixed by its first write.
+
+    The count is kept as an empty `buckets=N` folder beside the versions, so a
+    later writer that asks for another count still files cells where readers
+    look for them.
+    """
+    fs, hpath, jvm = hadoop_fs(spark, root)
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("buckets="):
+                return int(name.split("=", 1)[1])
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(hpath, f"buckets={wanted}"))
+    return wanted
+
+
+def latest_bucket_paths(spark: SparkSession, root: str, only: list[int] | None = None) -> list[str]:
+    """For every bucket (or those in `only`), the folder of the newest committed version that wrote it."""
+    fs, hpath, jvm = hadoop_fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    committed = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            committed.append((int(name.split("=", 1)[1]), status.getPath()))
+    wanted = None if only is None else set(only)
+    newest: dict[int, str] = {}
+    for _, vpath in sorted(committed, key=lambda v: v[0]):
+        for status in fs.listStatus(vpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                bucket = int(name.split("=", 1)[1])
+                if wanted is None or bucket in wanted:
+                    newest[bucket] = status.getPath().toString()
+    return [newest[b] for b in sorted(newest)]
+
+
+def read_latest_buckets(spark: SparkSession, root: str, schema: str, only: list[int] | None = None) -> DataFrame:
+    """The current bucketed state (or the buckets in `only`), or an empty frame of `schema`."""
+    paths = latest_bucket_paths(spark, root, only)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_next_buckets(df: DataFrame, root: str, bucket_col: str = "bucket") -> int:
+    """Store the buckets present in `df` as the next version; other buckets stay where they are.
+
+    Rows should already be partitioned so that a task holds few buckets.
+    Readers switch once the version's _SUCCESS marker exists.
+    """
+    _, highest = versions(df.sparkSession, root)
+    number = highest + 1
+    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(f"{root}/version={number}")
+    return number

@@ -66,3 +66,33 @@ def test_wide_rows_from_cells_match_live_cells(spark, sf_mid):
                 OR (family='entry' AND qualifier IN ('state','wayin','year','month','count'))
       GROUP BY table_name, row_key"""
     assert_same(rows, sql, sf_mid)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    import datetime as dt
+    import os
+
+    schema = "put_id bigint, table_name string, row_key string, family string, qualifier string, value binary, written_at timestamp"
+    t0 = dt.datetime(2020, 1, 1)
+    # Made-up writes: forty cells, then a second batch that rewrites one cell,
+    # deletes another and loses a late write with an older time to a third.
+    first = [(i, "t", f"r{i}", "entry", "count", str(i).encode(), t0) for i in range(40)]
+    later = t0 + dt.timedelta(hours=1)
+    second = [
+        (100, "t", "r1", "entry", "count", b"one", later),
+        (101, "t", "r2", "entry", "count", None, later),
+        (102, "t", "r3", "entry", "count", b"stale", t0 - dt.timedelta(hours=1)),
+    ]
+    root = f"{scratch}/state"
+    v1 = C.upsert_cells(spark, root, spark.createDataFrame(first, schema), buckets=8)
+    second_df = spark.createDataFrame(second, schema)
+    v2 = C.upsert_cells(spark, root, second_df, buckets=32)
+    assert (v1, v2) == (1, 2)
+    touched = {r[0] for r in second_df.select(C.cell_bucket(8)).distinct().collect()}
+    written = {int(n.split("=")[1]) for n in os.listdir(f"{root}/version=2") if n.startswith("bucket=")}
+    assert written == touched and len(written) < 8
+    got = {r.row_key: r.value for r in C.current_cells(spark, root).collect()}
+    want = {f"r{i}": str(i).encode() for i in range(40) if i != 2}
+    want["r1"] = b"one"
+    assert {k: bytes(v) for k, v in got.items()} == want
+    assert C.upsert_cells(spark, root, second_df.limit(0)) == 2
