@@ -22,6 +22,8 @@ KEYED = [
     (A.arrivals_by_continent, ["continent"]), (A.arrivals_by_country_year, ["country", "year"]),
     (A.arrivals_top_states_per_country, ["country", "pos"]), (A.arrivals_bag_by_country, ["country"]),
     (A.unmatched_modes, ["wayin"]), (A.arrivals_yearly_by_mode, ["year"]),
+    (A.country_name_variants, ["normalized"]), (A.mode_label_variants, ["wayin"]),
+    (A.arrivals_by_month, ["year", "month_no"]), (A.arrivals_month_over_month, ["country", "year", "month_no"]),
     (P.parse_play_lines, ["line_id"]), (P.quarantine_play_lines, ["line_id"]), (P.song_title_conflicts, ["song_id"]),
     (P.artist_name_conflicts, ["artist_id"]), (P.late_play_files, ["file_name"]),
     (P.duplicate_play_files, ["file_name"]), (P.listeners_per_song, ["song_title", "artist_name"]),
@@ -36,6 +38,7 @@ KEYED = [
     (Q.pending_by_producer, ["queue_name", "producer_id"]), (Q.double_claims, ["seq"]),
     (Q.feed_gaps, ["producer_id", "gap_start"]), (Q.feed_completeness, ["producer_id"]),
     (Q.claim_latency_quantiles, ["queue_name"]), (Q.claims_per_consumer, ["consumer"]),
+    (Q.claim_latency_by_consumer, ["consumer"]),
     (Q.queue_backlog_hourly, ["queue_name", "hour_start"]),
     (W.arrival_cells, ["row_key", "family", "qualifier"]), (W.encode_arrival_cells, ["row_key", "family", "qualifier"]),
     (C.wide_rows_from_cells, ["table_name", "row_key"]), (C.unknown_qualifiers, ["table_name", "family", "qualifier"]),
