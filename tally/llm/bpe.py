@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,9 @@ from tokenizers import Tokenizer
 from tally.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Distinct words whose ids a Python worker remembers, and bytes of text it hands back at a time.
-WORDS_KEPT = 300_000
+#: Distinct pieces of text whose ids a Python worker remembers, and bytes of ids it hands back at a time.
+PIECES_KEPT = 800_000
+WORDS_KEPT = 400_000
 BYTES_PER_BATCH = 4_000_000
 
 
@@ -62,10 +65,11 @@ class MergeAutomaton:
     def split(self, word: str) -> list[int]:
         """The labels along the accepted path that spells `word`."""
         path: list[tuple[int, int]] = []
-        dead, at, upto = set(), 0, min(len(word), self.longest)
-        while at < len(word):
+        size, closed, labels = len(word), word + self.word_end, self.labels.get
+        dead, at, upto = set(), 0, min(size, self.longest)
+        while at < size:
             for end in range(upto, at, -1):
-                label = self.labels.get(word[at:end] if end < len(word) else word[at:] + self.word_end)
+                label = labels(closed[at:end] if end < size else closed[at:])
                 if label is None or end in dead:
                     continue
                 if path:
@@ -75,7 +79,7 @@ class MergeAutomaton:
                     if not self.arcs[step]:
                         continue
                 path.append((at, label))
-                at, upto = end, min(len(word), end + self.longest)
+                at, upto = end, min(size, end + self.longest)
                 break
             else:
                 # Only one path leads to a place in a word, so a place without a way on stays dead.
@@ -103,25 +107,31 @@ class WordIds(dict):
         rules = Tokenizer.from_str(definition)
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
         self.split = lru_cache(maxsize=WORDS_KEPT)(self.automaton.split)
+        # Most words are plain letters; these rules are skipped for them if they do no more than lower-case such a word.
+        self.plain_words = self.words_of(ascii_letters) == [ascii_letters.lower()]
         self.names = {i: name.encode() for name, i in (model["vocab"] | self.added).items()}
 
-    def plain_ids(self, piece: str) -> list[int]:
-        if not piece:
-            return []
+    def words_of(self, text: str) -> list[str]:
+        """The words that the vocabulary's own rules make of `text`, in its alphabet of bytes."""
         if self.normalizer:
-            piece = self.normalizer.normalize_str(piece)
-        return [i for word, _ in self.splitter.pre_tokenize_str(piece) for i in self.split(word)]
+            text = self.normalizer.normalize_str(text)
+        return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
     def __missing__(self, piece: bytes) -> bytes:
-        text, ids, at = piece.decode(), [], 0
-        for match in self.cut.finditer(text):
-            ids += [*self.plain_ids(text[at:match.start()]), self.added[match.group()]]
-            at = match.end()
-        self[piece] = packed = np.array(ids + self.plain_ids(text[at:]), dtype=np.int32).tobytes()
+        if self.plain_words and piece.isalpha():
+            ids = self.split(piece.lower().decode())
+        else:
+            text, ids, at = piece.decode(), [], 0
+            for match in self.cut.finditer(text):
+                ids += [i for word in self.words_of(text[at:match.start()]) for i in self.split(word)]
+                ids.append(self.added[match.group()])
+                at = match.end()
+            ids += [i for word in self.words_of(text[at:]) for i in self.split(word)]
+        self[piece] = packed = array("i", ids).tobytes()
         return packed
 
     def encode(self, text: bytes) -> np.ndarray:
-        if len(self) > WORDS_KEPT:
+        if len(self) > PIECES_KEPT:
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), dtype=np.int32)
 
