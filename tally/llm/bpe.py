@@ -20,8 +20,8 @@ from tally.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct pieces of text whose ids a Python worker remembers, and bytes of ids it hands back at a time.
-PIECES_KEPT = 800_000
-WORDS_KEPT = 400_000
+PIECES_KEPT = 400_000
+WORDS_KEPT = 200_000
 BYTES_PER_BATCH = 4_000_000
 
 
