@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # One CSV field after its leading comma: either a quoted field (opening quote,
 # any run of non-quotes or doubled quotes, then an optional closing quote and
 # whatever follows it up to the next comma) or a plain run of non-commas.
-# The quoted form is written as an unrolled loop so long lines never recurse.
-CSV_FIELD = r',("[^"]*(?:""[^"]*)*(?:"[^,]*)?|[^,]*)'
+# The repeats are possessive: they never give characters back, so the matcher keeps no
+# stack for them and a field may hold any number of doubled quotes.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+)?|[^,]*+)'
 
 # Optional sign and decimal digits, with white space around them.
 SIGNED_INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
@@ -29,7 +30,7 @@ def strip_one_cr(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Value of one raw CSV field: enclosing quotes removed, doubled quotes halved,
     text after the closing quote kept; fields not starting with a quote unchanged."""
-    body = F.regexp_extract(field, r'^"([^"]*(?:""[^"]*)*)', 1)
+    body = F.regexp_extract(field, r'^"([^"]*+(?:""[^"]*+)*+)', 1)
     after_close = F.substr(field, F.length(body) + 3, F.lit(1 << 30))
     # The usual case, "text" with no other quote inside, needs no regular expression.
     plain = field.endswith('"') & (F.length(field) >= 2) & (F.locate('"', field, 2) == F.length(field))

@@ -1,15 +1,15 @@
 """Gapless numbering and ordered scans that stay parallel on skewed groups.
 
 A plain `row_number()` over a whole table, or over one huge group, runs in a
-single task. Here the numeric order column is cut into value ranges of about
-`rows_per_bucket` rows (boundaries from approximate quantiles). Each range is
+single task. Here the numeric order column is cut into value ranges with
+about equally many rows (borders from approximate quantiles), as many as the
+session has shuffle partitions, whatever the size of the table. Each range is
 numbered or scanned in its own task, and a small per-range table of counts or
 maxima, one row per (group, range), carries the result across range borders.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,32 +20,20 @@ from pyspark.sql import functions as F
 from tally.session import ensure_checkpoint_dir
 
 BUCKET = "_range"
-ROWS_PER_BUCKET = 2_000_000
 
 
-GRID = 1024
+def range_count(df: DataFrame, ranges: int | None) -> int:
+    """How many ranges to cut: `ranges`, or as many as the session has shuffle partitions."""
+    return max(1, ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def range_bounds(df: DataFrame, order_col: str, rows_per_bucket: int) -> list[float]:
-    """Borders of value ranges holding about `rows_per_bucket` rows each (empty: one range).
-
-    The row count and a grid of approximate quantiles come from one pass; a
-    second pass with a finer grid is needed only beyond GRID ranges.
-    """
-    grid = [i / GRID for i in range(1, GRID)]
-    row = df.agg(
-        F.count(F.col(order_col)).alias("n"),
-        F.percentile_approx(F.col(order_col).cast("double"), grid, 4 * GRID).alias("q"),
-    ).first()
-    buckets = max(1, math.ceil((row["n"] or 0) / rows_per_bucket))
-    if buckets == 1:
+def range_bounds(df: DataFrame, order_col: str, ranges: int) -> list[float]:
+    """Borders that cut `order_col` into up to `ranges` value ranges of about equally many rows."""
+    if ranges < 2:
         return []
-    if buckets <= GRID:
-        picks = [row["q"][round(j * GRID / buckets) - 1] for j in range(1, buckets)]
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        picks = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-    return sorted(set(float(b) for b in picks))
+    probabilities = [i / ranges for i in range(1, ranges)]
+    found = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probabilities, 4 * ranges)).first()[0]
+    return sorted({float(b) for b in found or []})
 
 
 def with_range_bucket(df: DataFrame, order_col: str, bounds: Sequence[float]) -> DataFrame:
@@ -65,16 +53,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def number_rows(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str = "pos",
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                ranges: int | None = None, borders_from: DataFrame | None = None) -> DataFrame:
     """Number rows 1, 2, ... without gaps by ascending `order_col` within each group.
 
     `order_col` must be unique within a group and numeric. Null group keys
-    form one group.
+    form one group. Range borders are taken from `borders_from` if given: a
+    table with about the same values that is cheaper to read than `df`.
     """
     by = list(by)
-    bounds = range_bounds(df, order_col, rows_per_bucket)
-    if not bounds:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order_col)).cast("long"))
+    bounds = range_bounds(df if borders_from is None else borders_from, order_col, range_count(df, ranges))
     bucketed = with_range_bucket(df, order_col, bounds)
     counts = bucketed.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -90,12 +77,10 @@ def number_rows(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str
 
 
 def previous_value(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str = "previous",
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   ranges: int | None = None, borders_from: DataFrame | None = None) -> DataFrame:
     """Add the next-smaller `order_col` value of the same group (null for the first row)."""
     by = list(by)
-    bounds = range_bounds(df, order_col, rows_per_bucket)
-    if not bounds:
-        return df.withColumn(name, F.lag(order_col).over(Window.partitionBy(*by).orderBy(order_col)))
+    bounds = range_bounds(df if borders_from is None else borders_from, order_col, range_count(df, ranges))
     bucketed = with_range_bucket(df, order_col, bounds)
     last = bucketed.groupBy(*by, BUCKET).agg(F.max(order_col).alias("_last"))
     carried = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy(BUCKET))).drop("_last")
@@ -109,7 +94,7 @@ def previous_value(df: DataFrame, order_col: str, by: Sequence[str] = (), name:
     )
 
 
-def with_sorted_ranges(df: DataFrame, sort_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def with_sorted_ranges(df: DataFrame, sort_cols: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Add column `_range`: the index of a contiguous range of `sort_cols` (any orderable types).
 
     Spark's range partitioner picks the borders; the result is checkpointed to
@@ -117,13 +102,12 @@ def with_sorted_ranges(df: DataFrame, sort_cols: Sequence[str], rows_per_bucket:
     lost executor forces a recomputation.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    parts = max(1, math.ceil(df.count() / rows_per_bucket))
-    ranged = df.repartitionByRange(parts, *[F.asc_nulls_last(c) for c in sort_cols])
+    ranged = df.repartitionByRange(range_count(df, ranges), *[F.asc_nulls_last(c) for c in sort_cols])
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def min_after(df: DataFrame, value_col: str, order_col: str, by: Sequence[str] = (), name: str = "min_after",
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Add the smallest `value_col` among rows of the same group with a greater `order_col`.
 
     `order_col` must be unique within a group. Each range is scanned in its
@@ -131,7 +115,7 @@ def min_after(df: DataFrame, value_col: str, order_col: str, by: Sequence[str] =
     per-range table.
     """
     by = list(by)
-    ranged = with_sorted_ranges(df, [*by, order_col], rows_per_bucket)
+    ranged = with_sorted_ranges(df, [*by, order_col], ranges)
     later_rows = Window.partitionBy(*by, BUCKET).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
     scanned = ranged.withColumn("_within", F.min(value_col).over(later_rows))
     per_range = ranged.groupBy(*by, BUCKET).agg(F.min(value_col).alias("_range_min"))

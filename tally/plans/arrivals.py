@@ -198,13 +198,14 @@ def strict_ranking(recs: DataFrame) -> DataFrame:
 def arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict ranking, or no rows at all when any record has an invalid count.
 
-    The validation fetches at most one failing row; the command-line job
-    raises InvalidCountError at that point instead and writes nothing.
+    Totals and invalid counts come from one aggregation, so the lines are
+    parsed once. The command-line job raises InvalidCountError instead and
+    writes nothing.
     """
     recs = records(spark, data_dir)
-    if first_invalid_count(recs) is not None:
-        return spark.createDataFrame([], "country string, total bigint")
-    return strict_ranking(recs)
+    totals = recs.groupBy("country").agg(F.sum("count").alias("total"), F.count_if(F.col("count").isNull()).alias("bad"))
+    checked = totals.withColumn("bad", F.sum("bad").over(Window.partitionBy(F.lit(0))))
+    return checked.where("bad = 0").select("country", "total").orderBy(*ranking_order())
 
 
 def arrivals_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tally.functions.fields import comma_fields, field_at, int_or_null
 from tally.functions.time import utc_hour
 from tally.operators.aggregate import asc, desc, rank_within, top_k
-from tally.operators.numbering import ROWS_PER_BUCKET, min_after
+from tally.operators.numbering import min_after
 from tally.operators.sketches import frequent_items
 from tally.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def file_table(lines: DataFrame) -> DataFrame:
     ).withColumn("folder", F.regexp_extract(F.col("file_name"), r"^(.*)/[^/]*$", 1))
 
 
-def late_play_files(spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def late_play_files(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
     """Files that landed after some file of the same folder whose name sorts later.
 
     A file is late when the earliest landing among later-named files of its
@@ -110,7 +110,7 @@ def late_play_files(spark: SparkSession, data_dir: str, rows_per_bucket: int = R
     """
     files = file_table(play_lines(spark, data_dir))
     scanned = min_after(files, "landed_at", "file_name", by=["folder"], name="_first_later",
-                        rows_per_bucket=rows_per_bucket)
+                        ranges=ranges)
     late = scanned.where(F.col("_first_later") < F.col("landed_at"))
     hour = F.expr("INTERVAL 1 HOUR")
     spans = late.select(
@@ -176,9 +176,9 @@ def listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners (1% relative standard error), exact plays."""
+    """HyperLogLog++ estimate of distinct listeners (2% relative standard error), exact plays."""
     return records(spark, data_dir).groupBy(*SONG).agg(
-        F.approx_count_distinct("user_id", 0.01).alias("listeners_est"), F.count(F.lit(1)).alias("plays")
+        F.approx_count_distinct("user_id", 0.02).alias("listeners_est"), F.count(F.lit(1)).alias("plays")
     )
 
 

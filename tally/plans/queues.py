@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tally.functions.time import utc_hour
 from tally.operators.aggregate import rank_within
 from tally.operators.numbering import number_rows, previous_value
+from tally.session import run_dir
 from tally.sources.tables import read_table
 
 ITEM_COLUMNS = ["seq", "queue_name", "producer_id", "producer_seq", "payload", "enqueued_at"]
@@ -31,15 +32,19 @@ def first_takes(claim_log: DataFrame) -> DataFrame:
     return claim_log.groupBy("seq").agg(F.min("taken_at").alias("taken_at"))
 
 
-def merged_log(item_rows: DataFrame) -> DataFrame:
+def merged_log(item_rows: DataFrame, borders_from: DataFrame | None = None) -> DataFrame:
     """One ordered log per queue with gapless positions by seq, hot queues split by seq range."""
-    return number_rows(item_rows, "seq", by=["queue_name"], name="pos").select(
+    return number_rows(item_rows, "seq", by=["queue_name"], name="pos", borders_from=borders_from).select(
         "queue_name", "pos", "seq", "producer_id", "producer_seq", "payload", "enqueued_at"
     )
 
 
-def merge_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_log(items(spark, data_dir))
+def merge_ordered(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the merged log of all queues as a table, at `target` or below the shared folder, and read it."""
+    target = target or f"{run_dir(spark, 'merged-log')}/queue_log"
+    log = merged_log(items(spark, data_dir), borders_from=read_table(spark, data_dir, "queue_items"))
+    log.write.parquet(target)
+    return spark.read.schema(log.schema).parquet(target)
 
 
 def pending(item_rows: DataFrame, claim_log: DataFrame) -> DataFrame:
@@ -86,7 +91,8 @@ def producer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of a producer's counter (1..max) that never reached the queue."""
     counters = producer_counters(spark, data_dir)
-    stepped = previous_value(counters, "producer_seq", by=["producer_id"], name="_prev")
+    stepped = previous_value(counters, "producer_seq", by=["producer_id"], name="_prev",
+                             borders_from=read_table(spark, data_dir, "queue_items"))
     start = F.coalesce(F.col("_prev"), F.lit(0)) + 1
     return stepped.where(F.col("producer_seq") > start).select(
         "producer_id",

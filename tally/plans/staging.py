@@ -7,24 +7,12 @@ format), not byte copies of single files; every location is an explicit URI.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.session import run_dir
 from tally.sinks.encoded import read_encoded_lines, write_encoded_lines
 from tally.sources.tables import read_table, table_path
 
-# CSV options that keep every character of a text field: all fields quoted,
-# quotes doubled, no trimming, LF between records, and null written as a
-# control-character marker so that it stays apart from the empty string.
-EXACT_CSV = {
-    "nullValue": "\u0001N",
-    "quoteAll": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "header": "false",
-}
-
 
 def copy_dataset(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "errorifexists",
                  options: dict | None = None) -> None:
@@ -51,7 +39,7 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 
 def stage_round_trip(spark: SparkSession, data_dir: str, staging: str | None = None,
                      output: str | None = None, encoding: str = "UTF-16BE") -> DataFrame:
-    """Import arrival lines to staging, rewrite them there as encoded delimited text,
+    """Import arrival lines to staging, rewrite them there as encoded text,
     export that copy to `output` and return what is read back from it."""
     root = run_dir(spark, "round-trip")
     staging = staging or f"{root}/staging"
@@ -60,8 +48,12 @@ def stage_round_trip(spark: SparkSession, data_dir: str, staging: str | None = N
     ddl = schema_ddl(source)
     copy_dataset(source, f"{staging}/imported", "parquet", mode="overwrite")
     staged = read_dataset(spark, f"{staging}/imported", "parquet")
-    copy_dataset(staged, f"{staging}/encoded", "csv", mode="overwrite", options={**EXACT_CSV, "encoding": encoding})
-    encoded = read_dataset(spark, f"{staging}/encoded", "csv", ddl, {**EXACT_CSV, "encoding": encoding})
+    # One JSON record a line: line breaks, quotes and nulls inside values survive, and the
+    # file is decoded before it is cut into lines, so no character can look like a line end.
+    text = staged.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+    write_encoded_lines(text, "line", f"{staging}/encoded", encoding)
+    lines = read_encoded_lines(spark, f"{staging}/encoded", encoding)
+    encoded = lines.select(F.from_json("line", ddl).alias("row")).select("row.*")
     copy_dataset(encoded, f"{output}/exported", "parquet")
     return read_dataset(spark, f"{output}/exported", "parquet")
 

@@ -10,12 +10,17 @@ its own earlier attempt instead of adding a second copy.
 from __future__ import annotations
 
 import codecs
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A task starts a new file once one holds this many bytes, since files are read back whole.
+FILE_BYTES = 64 << 20
+
+
 def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: str = "UTF-16BE") -> int:
     """Write `column` of `df` as lines ending in LF, encoded with `encoding`; returns lines written.
 
@@ -33,16 +38,18 @@ def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: s
 
         ctx = TaskContext.get()
         part = ctx.partitionId()
-        fs, base = pafs.FileSystem.from_uri(target_uri)
-        partial = f"{base}/.lines-{part:05d}-{run}-{ctx.attemptNumber()}.tmp"
-        written = 0
-        with fs.open_output_stream(partial) as out:
-            for batch in batches:
-                values = batch.column(0).to_pylist()
-                if values:
-                    out.write(("\n".join(v if v is not None else "" for v in values) + "\n").encode(codec))
-                    written += len(values)
-        fs.move(partial, f"{base}/lines-{part:05d}-{run}.txt")
+        fs, base = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", target_uri))
+        texts = (value.as_py() or "" for batch in batches for value in batch.column(0))
+        written, number, line = 0, 0, next(texts, None)
+        while line is not None:
+            partial = f"{base}/.lines-{part:05d}-{number:05d}-{run}-{ctx.attemptNumber()}.tmp"
+            with fs.open_output_stream(partial, buffer_size=1 << 20) as out:
+                size = 0
+                while line is not None and size < FILE_BYTES:
+                    size += out.write((line + "\n").encode(codec))
+                    written, line = written + 1, next(texts, None)
+            fs.move(partial, f"{base}/lines-{part:05d}-{number:05d}-{run}.txt")
+            number += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([written], pa.int64())], names=["part", "lines"]
         )

@@ -56,22 +56,6 @@ def versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
     return committed, highest
 
 
-def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The latest committed version under `root`, or an empty frame of `schema`."""
-    latest, _ = versions(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/version={latest}")
-
-
-def write_next(df: DataFrame, root: str) -> int:
-    """Store `df` as the next version; readers switch once its _SUCCESS marker exists."""
-    _, highest = versions(df.sparkSession, root)
-    number = highest + 1
-    df.write.mode("errorifexists").parquet(f"{root}/version={number}")
-    return number
-
-
 def bucket_count(spark: SparkSession, root: str, wanted: int) -> int:
     """The bucket count of the bucketed state under `root`, fixed by its first write.
 

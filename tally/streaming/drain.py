@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.sinks.tables import hadoop_fs
+from tally.streaming.files import MAX_FILE_AGE
 
 ITEM_SCHEMA = (
     "seq bigint, queue_name string, producer_id bigint, producer_seq bigint, payload int, enqueued_at timestamp"
@@ -38,15 +39,14 @@ def drain_once(spark: SparkSession, landing: str, target: str, checkpoint: str,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates([key]).withColumn(BLOCK, F.floor(F.col(key) / block_size).cast("long"))
-        blocks = [r[0] for r in fresh.select(BLOCK).distinct().collect()]
-        if blocks and _exists(spark, target):
-            stored = spark.read.schema(f"{schema}, {BLOCK} bigint").parquet(target)
-            stored = stored.where(F.col(BLOCK).isin(blocks)).select(BLOCK, key)
-            fresh = fresh.join(stored, [BLOCK, key], "left_anti")
-        fresh.write.mode("append").partitionBy(BLOCK).parquet(target)
+        if _exists(spark, target):
+            stored = spark.read.schema(f"{schema}, {BLOCK} bigint").parquet(target).select(BLOCK, key)
+            touched = stored.join(fresh.select(BLOCK).distinct(), BLOCK, "left_semi")
+            fresh = fresh.join(touched, [BLOCK, key], "left_anti")
+        fresh.repartition(BLOCK).write.mode("append").partitionBy(BLOCK).parquet(target)
         ran.append(batch_id)
 
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     query = (

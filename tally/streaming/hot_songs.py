@@ -9,6 +9,7 @@ batch is replayed after a failure, so the output holds every batch once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def console_lines(ranked_rows, k: int) -> list[str]:
 
 def print_batch(batch_id: int, lines: list[str]) -> None:
     if lines:
-        print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
+        rule = "-" * 43
+        print(f"{rule}\nBatch: {batch_id}, time: {datetime.now():%Y-%m-%d %H:%M:%S}\n{rule}")
         print("\n".join(lines))
 
 

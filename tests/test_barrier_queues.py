@@ -36,14 +36,14 @@ def test_numbering_is_gapless_across_many_ranges(spark):
     # Made-up keys: one hot group and a few small ones, numbered with tiny ranges.
     rows = [("hot" if i % 3 else f"g{i % 7}", i * 7 + (i % 5)) for i in range(3000)] + [(None, 5), (None, 9)]
     df = spark.createDataFrame(rows, "grp string, k long")
-    out = number_rows(df, "k", by=["grp"], name="pos", rows_per_bucket=97).collect()
+    out = number_rows(df, "k", by=["grp"], name="pos", ranges=12).collect()
     groups = {}
     for r in out:
         groups.setdefault(r.grp, []).append((r.k, r.pos))
     for members in groups.values():
         members.sort()
         assert [p for _, p in members] == list(range(1, len(members) + 1))
-    prev = previous_value(df, "k", by=["grp"], name="prev", rows_per_bucket=97).collect()
+    prev = previous_value(df, "k", by=["grp"], name="prev", ranges=12).collect()
     for r in prev:
         keys = sorted(k for k, _ in groups[r.grp])
         i = keys.index(r.k)
@@ -118,7 +118,7 @@ def test_min_after_across_ranges(spark):
     # Made-up rows: names in two groups, values unrelated to name order.
     rows = [("a" if i % 4 else "b", f"n{i:04d}", (i * 37) % 101) for i in range(400)]
     df = spark.createDataFrame(rows, "grp string, name string, v long")
-    got = {(r.grp, r.name): r.m for r in min_after(df, "v", "name", by=["grp"], name="m", rows_per_bucket=17).collect()}
+    got = {(r.grp, r.name): r.m for r in min_after(df, "v", "name", by=["grp"], name="m", ranges=12).collect()}
     for grp, name, _ in rows:
         later = [v for g, n, v in rows if g == grp and n > name]
         assert got[(grp, name)] == (min(later) if later else None)

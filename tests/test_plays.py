@@ -82,7 +82,7 @@ def test_small_batches_reset_counts(spark):
 
 def test_late_files_with_many_name_ranges(spark, sf_mid):
     # Tiny ranges force the later-name minimum to be carried across range borders.
-    assert_same(P.late_play_files(spark, sf_mid, rows_per_bucket=3), P.LATE_PLAY_FILES_SQL, sf_mid)
+    assert_same(P.late_play_files(spark, sf_mid, ranges=40), P.LATE_PLAY_FILES_SQL, sf_mid)
 
 
 def test_frequent_items_bound_with_tiny_capacity(spark):
