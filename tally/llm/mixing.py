@@ -47,7 +47,7 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str | None, float] | None
         wanted = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "name string, weight double")
         sizes = sizes.join(wanted, F.col("source").eqNullSafe(F.col("name")), "left").fillna(0.0, ["weight"])
     everything = Window.partitionBy(F.lit(0))
-    share = F.col("weight") / F.sum("weight").over(everything)
+    share = F.try_divide("weight", F.sum("weight").over(everything))
     return sizes.select("source", F.coalesce(share * F.sum("size").over(everything) / F.col("size"), F.lit(0.0)).alias("rate"))
 
 
