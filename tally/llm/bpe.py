@@ -20,8 +20,8 @@ from tally.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct pieces of text whose ids a Python worker remembers, and bytes of ids it hands back at a time.
-PIECES_KEPT = 400_000
-WORDS_KEPT = 200_000
+PIECES_KEPT = 700_000
+WORDS_KEPT = 50_000
 BYTES_PER_BATCH = 4_000_000
 
 
@@ -109,7 +109,11 @@ class WordIds(dict):
         self.split = lru_cache(maxsize=WORDS_KEPT)(self.automaton.split)
         # Most words are plain letters; these rules are skipped for them if they do no more than lower-case such a word.
         self.plain_words = self.words_of(ascii_letters) == [ascii_letters.lower()]
-        self.names = {i: name.encode() for name, i in (model["vocab"] | self.added).items()}
+        names = {i: name.encode() + b" " for name, i in (model["vocab"] | self.added).items()}
+        labels = [names.get(i, b" ") for i in range(max(names) + 1)]
+        self.label_text = np.frombuffer(b"".join(labels), np.uint8)
+        self.label_size = np.array([*map(len, labels)], np.int32)
+        self.label_start = np.cumsum(self.label_size, dtype=np.int32) - self.label_size
 
     def words_of(self, text: str) -> list[str]:
         """The words that the vocabulary's own rules make of `text`, in its alphabet of bytes."""
@@ -137,7 +141,10 @@ class WordIds(dict):
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The labels of `ids`, joined as the vocabulary's decoder does when it names no rule: by a space."""
-        return b" ".join(map(self.names.__getitem__, ids.tolist()))
+        size = self.label_size[ids]
+        end = np.cumsum(size, dtype=np.int64)
+        place = np.repeat(self.label_start[ids] - end + size, size) + np.arange(end[-1] if end.size else 0)
+        return self.label_text[place].tobytes()[:-1]
 
 
 @lru_cache(maxsize=1)
