@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tally.llm.common import row_columns, row_texts, whole_rows
 from tally.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct pieces of text whose ids a Python worker remembers, and bytes of ids it hands back at a time.
-PIECES_KEPT = 700_000
+PIECES_KEPT = 300_000
 WORDS_KEPT = 50_000
 BYTES_PER_BATCH = 4_000_000
 
@@ -38,10 +39,15 @@ class MergeAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str) -> None:
         self.labels, self.word_end = vocabulary, word_end
-        self.longest = max(map(len, vocabulary), default=0)
+        # Lengths of the labels within a word that start with the same three characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for label in vocabulary:
+            lengths.setdefault(label[:3], {1, 2}).add(len(label))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
+        self.size = max(vocabulary.values(), default=0) + 1
         self.removed: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         for time, (a, b) in enumerate(merges):
             self.removed.setdefault((vocabulary[a], vocabulary[b]), time)
             self.halves.setdefault(vocabulary[a + b], (vocabulary[a], vocabulary[b], time))
@@ -64,30 +70,36 @@ class MergeAutomaton:
 
     def split(self, word: str) -> list[int]:
         """The labels along the accepted path that spells `word`."""
-        path: list[tuple[int, int]] = []
-        size, closed, labels = len(word), word + self.word_end, self.labels.get
-        dead, at, upto = set(), 0, min(size, self.longest)
+        path, starts, dead = [], [], set()
+        size, last, labels, arcs = len(word), word + self.word_end, self.labels.get, self.arcs
+        at, below = 0, size + 1
         while at < size:
-            for end in range(upto, at, -1):
-                label = labels(closed[at:end] if end < size else closed[at:])
-                if label is None or end in dead:
+            # The rest of the word comes first, then shorter labels; only the rest has the word's end.
+            for length in (size - at, *self.lengths.get(word[at:at + 3], (2, 1))):
+                end = at + length
+                if end >= below or end in dead:
+                    continue
+                label = labels(word[at:end] if end < size else last[at:])
+                if label is None:
                     continue
                 if path:
-                    step = (path[-1][1], label)
-                    if step not in self.arcs:
-                        self.arcs[step] = self.find_arc(*step)
-                    if not self.arcs[step]:
+                    step = path[-1] * self.size + label
+                    if step not in arcs:
+                        arcs[step] = self.find_arc(path[-1], label)
+                    if not arcs[step]:
                         continue
-                path.append((at, label))
-                at, upto = end, min(size, end + self.longest)
+                path.append(label)
+                starts.append(at)
+                at, below = end, size + 1
                 break
             else:
                 # Only one path leads to a place in a word, so a place without a way on stays dead.
                 if not path:
                     raise ValueError(f"the vocabulary can't spell {word!r}")
                 dead.add(at)
-                upto, at = at - 1, path.pop()[0]
-        return [label for _, label in path]
+                path.pop()
+                at, below = starts.pop(), at
+        return path
 
 
 class WordIds(dict):
@@ -109,6 +121,8 @@ class WordIds(dict):
         self.split = lru_cache(maxsize=WORDS_KEPT)(self.automaton.split)
         # Most words are plain letters; these rules are skipped for them if they do no more than lower-case such a word.
         self.plain_words = self.words_of(ascii_letters) == [ascii_letters.lower()]
+        # The same holds for a plain word and one mark after it, if the rules part the two.
+        self.marks = {ord(mark): self.split(mark) for mark in ".,;:!?" if self.words_of(ascii_letters + mark) == [ascii_letters.lower(), mark]}
         names = {i: name.encode() + b" " for name, i in (model["vocab"] | self.added).items()}
         labels = [names.get(i, b" ") for i in range(max(names) + 1)]
         self.label_text = np.frombuffer(b"".join(labels), np.uint8)
@@ -124,6 +138,8 @@ class WordIds(dict):
     def __missing__(self, piece: bytes) -> bytes:
         if self.plain_words and piece.isalpha():
             ids = self.split(piece.lower().decode())
+        elif piece[-1] in self.marks and piece[:-1].isalpha():
+            ids = self.split(piece[:-1].lower().decode()) + self.marks[piece[-1]]
         else:
             text, ids, at = piece.decode(), [], 0
             for match in self.cut.finditer(text):
@@ -165,14 +181,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", d
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     made = ["token_ids", *["decoded"] * decode]
-    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in made])
-    rows = docs.select(kept.alias("row"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(whole_rows(docs))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(definition.value)
         for batch in batches:
             start, size, ids, texts = 0, 0, [], []
-            for i, text in enumerate(batch.column("text")):
+            for i, text in enumerate(row_texts(batch, text_col)):
                 found = words.encode(text.as_py() or b"")
                 ids.append(found)
                 if decode:
@@ -186,7 +201,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", d
                     start, size, ids, texts = i + 1, 0, [], []
 
     schema = f"row {rows.schema['row'].dataType.simpleString()}, token_ids array<int>" + ", decoded string" * decode
-    return rows.mapInArrow(encode, schema).select("row.*", *made)
+    return rows.mapInArrow(encode, schema).select(*row_columns(docs, made), *made)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,21 @@ def id_key(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("string"), F.lit("null"))
 
 
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns of `docs` as one, `row`, for a task that hands rows on with columns of its own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def row_texts(batch: pa.RecordBatch, text_col: str) -> pa.Array:
+    """The texts within a batch's `row` as UTF-8 bytes, so that no text is sent to a task twice."""
+    return batch.column("row").field(text_col).cast(pa.binary())
+
+
+def row_columns(docs: DataFrame, made: list[str]) -> list[Column]:
+    """The columns of `docs` out of `row`, but for those that columns named in `made` replace."""
+    return [F.col(f"row.`{c}`") for c in docs.columns if c not in made]
+
+
 def crc_fold(id_col: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its id as text, modulo `folds`; a null id counts as empty text."""
     return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(folds))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.common import crc_fold, id_key, unit_interval
+from tally.llm.common import crc_fold, id_key, row_columns, row_texts, unit_interval, whole_rows
 from tally.llm.terms import gram_counts, inverse_frequencies, unit_vectors, weighted
 from tally.sources.tables import read_table
 
@@ -107,15 +107,14 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str
     names, centres, lowest = fit_centroids(docs, learn, idf, id_col, text_col, lang_col)
     model = docs.sparkSession.sparkContext.broadcast((names, np.ascontiguousarray(centres.T), lowest.min(initial=1) * REJECT_BELOW, idf))
     made = ["lang_pred", "score", "rejected"]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in made]).alias("row"),
-                       F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(whole_rows(docs))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, centres, limit, idf = model.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                vectors = weighted([language_counts(t.as_py() or b"") for t in part.column("text")], idf)
+                vectors = weighted([language_counts(t.as_py() or b"") for t in row_texts(part, text_col)], idf)
                 empty = ~vectors.any(axis=1)
                 if names:
                     likeness = vectors @ centres
@@ -128,7 +127,7 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str
                     [part.column("row"), pa.array(found, pa.string()), pa.array(score), pa.array(rejected)], ["row", *made])
 
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, rejected boolean"
-    return rows.mapInArrow(predict, schema).select("row.*", *made)
+    return rows.mapInArrow(predict, schema).select(*row_columns(docs, made), *made)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.common import crc_fold, id_key, unit_interval
+from tally.llm.common import crc_fold, id_key, row_columns, row_texts, unit_interval, whole_rows
 from tally.llm.terms import gram_counts, inverse_frequencies, unit_vectors, weighted
 from tally.sources.tables import read_table
 
@@ -95,20 +95,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
     axes = latent_axes(rows)
     model = docs.sparkSession.sparkContext.broadcast((axes, unit_vectors(rows @ axes), marks, mean, idf))
     made = ["score", "predicted"]
-    kept = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in made]).alias("row"),
-                       F.col(text_col).cast("binary").alias("text"))
+    kept = docs.select(whole_rows(docs))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes, voters, marks, mean, idf = model.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                vectors = unit_vectors(weighted([quality_counts(t.as_py() or b"") for t in part.column("text")], idf) @ axes)
+                vectors = unit_vectors(weighted([quality_counts(t.as_py() or b"") for t in row_texts(part, text_col)], idf) @ axes)
                 found = vote(vectors, voters, marks, mean) if marks.size else np.full(part.num_rows, mean)
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(np.clip(found, 0, 1))], ["row", "score"])
 
     schema = f"row {kept.schema['row'].dataType.simpleString()}, score double"
-    return kept.mapInArrow(score, schema).select("row.*", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+    return kept.mapInArrow(score, schema).select(*row_columns(docs, made), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
