@@ -150,8 +150,8 @@ class WordIds(dict):
         self[piece] = packed = array("i", ids).tobytes()
         return packed
 
-    def encode(self, text: bytes) -> np.ndarray:
-        if len(self) > PIECES_KEPT:
+    def encode(self, text: bytes, pieces_kept: int = PIECES_KEPT) -> np.ndarray:
+        if len(self) > pieces_kept:
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), dtype=np.int32)
 
@@ -169,7 +169,8 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", decode: bool = False,
+                 pieces_kept: int = PIECES_KEPT) -> DataFrame:
     """Add token_ids, the ids of the whole text, and with `decode` also decoded, the text they give back.
 
     `tokenizer_path` names a BPE vocabulary file (JSON) that the driver can
@@ -177,6 +178,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", d
     special tokens in a text become those tokens. Null and empty texts have no
     ids and decode to empty text. Existing columns of these names are replaced;
     an empty table stays empty. Each text is encoded on its own and whole.
+    A Python worker remembers the ids of `pieces_kept` pieces of text, at about
+    250 bytes each; more save time where workers have memory to spare.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -188,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", d
         for batch in batches:
             start, size, ids, texts = 0, 0, [], []
             for i, text in enumerate(row_texts(batch, text_col)):
-                found = words.encode(text.as_py() or b"")
+                found = words.encode(text.as_py() or b"", pieces_kept)
                 ids.append(found)
                 if decode:
                     texts.append(words.decode(found))
@@ -207,7 +210,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", d
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with checksums of their ids and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    coded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, decode=True)
+    coded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, decode=True, pieces_kept=700_000)
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
