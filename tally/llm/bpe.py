@@ -24,6 +24,8 @@ VOCABULARY = "word_bpe_49k.json"
 PIECES_KEPT = 300_000
 WORDS_KEPT = 50_000
 BYTES_PER_BATCH = 4_000_000
+#: Keys for labels beside the one-character keys of the places that follow.
+INNER, LAST = 0, 1
 
 
 class MergeAutomaton:
@@ -38,12 +40,17 @@ class MergeAutomaton:
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str) -> None:
-        self.labels, self.word_end = vocabulary, word_end
-        # Lengths of the labels within a word that start with the same three characters, longest first.
-        lengths: dict[str, set[int]] = {}
-        for label in vocabulary:
-            lengths.setdefault(label[:3], {1, 2}).add(len(label))
-        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
+        # Labels by character: under INNER the label that ends here within a word, under LAST the one that ends the word.
+        self.spelled: dict = {}
+        for label, number in vocabulary.items():
+            place = self.spelled
+            for character in label.removesuffix(word_end):
+                place = place.setdefault(character, {})
+            if not word_end or not label.endswith(word_end):
+                place[INNER] = number
+            if label.endswith(word_end):
+                place[LAST] = number
+        self.longest = max(map(len, vocabulary), default=0)
         self.size = max(vocabulary.values(), default=0) + 1
         self.removed: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
@@ -70,18 +77,21 @@ class MergeAutomaton:
 
     def split(self, word: str) -> list[int]:
         """The labels along the accepted path that spells `word`."""
-        path, starts, dead = [], [], set()
-        size, last, labels, arcs = len(word), word + self.word_end, self.labels.get, self.arcs
-        at, below = 0, size + 1
+        path, turns, dead, at, size, arcs, choices = [], [], set(), 0, len(word), self.arcs, None
         while at < size:
-            # The rest of the word comes first, then shorter labels; only the rest has the word's end.
-            for length in (size - at, *self.lengths.get(word[at:at + 3], (2, 1))):
-                end = at + length
-                if end >= below or end in dead:
-                    continue
-                label = labels(word[at:end] if end < size else last[at:])
-                if label is None:
-                    continue
+            if choices is None:
+                # Every label that fits from here on, shortest first.
+                choices, place, end = [], self.spelled, at
+                for character in word[at:at + self.longest]:
+                    if character not in place:
+                        break
+                    place = place[character]
+                    end += 1
+                    kind = INNER if end < size else LAST
+                    if kind in place and end not in dead:
+                        choices.append((end, place[kind]))
+            while choices:
+                end, label = choices.pop()
                 if path:
                     step = path[-1] * self.size + label
                     if step not in arcs:
@@ -89,8 +99,8 @@ class MergeAutomaton:
                     if not arcs[step]:
                         continue
                 path.append(label)
-                starts.append(at)
-                at, below = end, size + 1
+                turns.append((at, choices))
+                at, choices = end, None
                 break
             else:
                 # Only one path leads to a place in a word, so a place without a way on stays dead.
@@ -98,7 +108,7 @@ class MergeAutomaton:
                     raise ValueError(f"the vocabulary can't spell {word!r}")
                 dead.add(at)
                 path.pop()
-                at, below = starts.pop(), at
+                at, choices = turns.pop()
         return path
 
 
