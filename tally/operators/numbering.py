@@ -13,9 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tally.session import ensure_checkpoint_dir
 
@@ -106,21 +109,67 @@ def with_sorted_ranges(df: DataFrame, sort_cols: Sequence[str], ranges: int | No
     return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def min_after(df: DataFrame, value_col: str, order_col: str, by: Sequence[str] = (), name: str = "min_after",
-              ranges: int | None = None) -> DataFrame:
-    """Add the smallest `value_col` among rows of the same group with a greater `order_col`.
+def larger_before(ranks: np.ndarray) -> np.ndarray:
+    """For every element of an arrangement of 0..n-1, how many elements before it are larger.
 
-    `order_col` must be unique within a group. Each range is scanned in its
-    own task; the minimum of all later ranges of the group comes from a small
-    per-range table.
+    Two elements are told apart at the highest bit in which they differ, so
+    each bit counts, among elements equal in all higher bits, the set ones
+    before every unset one.
     """
-    by = list(by)
-    ranged = with_sorted_ranges(df, [*by, order_col], ranges)
-    later_rows = Window.partitionBy(*by, BUCKET).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("_within", F.min(value_col).over(later_rows))
-    per_range = ranged.groupBy(*by, BUCKET).agg(F.min(value_col).alias("_range_min"))
-    later_ranges = Window.partitionBy(*by).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.withColumn("_carry", F.min("_range_min").over(later_ranges)).drop("_range_min")
-    keys = [*by, BUCKET]
-    joined = scanned.join(carried, _null_safe_on(scanned, carried, keys), "inner").select(scanned["*"], carried["_carry"])
-    return joined.withColumn(name, F.least("_within", "_carry")).drop("_within", "_carry", BUCKET)
+    found = np.zeros(len(ranks), np.int64)
+    for bit in range(len(ranks).bit_length()):
+        order = np.argsort(ranks >> (bit + 1), kind="stable")
+        group, is_set = ranks[order] >> (bit + 1), (ranks[order] >> bit) & 1
+        seen = np.concatenate([[0], np.cumsum(is_set)])
+        found[order] += np.where(is_set == 0, seen[:-1] - seen[np.searchsorted(group, group)], 0)
+    return found
+
+
+def _count_within(rows: pa.Table, place_col: str, name: str) -> pa.Table:
+    """Add how many of `rows` have a greater place and an earlier time."""
+    place, time = rows[place_col].to_numpy(), rows["_time"].to_numpy()
+    order = np.argsort(place, kind="stable")
+    order = order[np.argsort(time[order], kind="stable")]
+    ranks, found = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    ranks[np.argsort(place[order], kind="stable")] = np.arange(len(order))
+    found[order] = larger_before(ranks)
+    return rows.append_column(name, pa.array(found))
+
+
+def count_overtakers(df: DataFrame, order_col: str, time_col: str, by: Sequence[str] = (),
+                     name: str = "overtaken_by", ranges: int | None = None) -> DataFrame:
+    """Add how many rows of the same group come later by `order_col` but were earlier by timestamp `time_col`.
+
+    A null time is later than all others. `order_col` has no nulls and is
+    unique within a group. No pairs are formed: rows are cut into ranges by
+    order and by time. A row's overtakers in its own order range are counted
+    there, those in its own time range there, and all others from a table of
+    row counts per pair of ranges.
+    """
+    by, timed = list(by), F.col(time_col).isNotNull()
+    timed_rows = df.withColumn("_time", F.coalesce(F.unix_micros(time_col), F.lit((1 << 63) - 1)))
+    rows = with_sorted_ranges(timed_rows, [*by, order_col], ranges).withColumnRenamed(BUCKET, "_place_range")
+    bounds = range_bounds(rows.where(timed), "_time", range_count(df, ranges))
+    # Rows without a time overtake nothing, so they get a time range of their own, after all others.
+    time_range = F.when(timed, F.col(BUCKET)).otherwise(len(bounds) + 1).cast("int")
+    rows = with_range_bucket(rows, "_time", bounds).withColumn("_time_range", time_range).drop(BUCKET)
+
+    keys = [*by, "_place_range", "_time_range"]
+    counts = rows.groupBy(*keys).agg(F.count_if(timed).alias("_rows"))
+    every_time = F.explode(F.sequence(F.lit(0), F.lit(len(bounds) + 1))).alias("_time_range")
+    full = counts.unionByName(counts.select(*by, "_place_range").distinct().select("*", every_time, F.lit(0).alias("_rows")))
+    earlier = Window.partitionBy(*by, "_place_range").orderBy("_time_range").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*by, "_time_range").orderBy(F.desc("_place_range")).rowsBetween(Window.unboundedPreceding, -1)
+    grid = full.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
+    grid = grid.withColumn("_before", F.sum("_rows").over(earlier)).withColumn("_far", F.sum("_before").over(later))
+
+    near = rows.groupBy(*by, "_place_range").applyInArrow(
+        lambda part: _count_within(part, order_col, "_near"), StructType([*rows.schema.fields]).add("_near", "long")
+    )
+    apart = F.when(timed, -1).otherwise(F.col("_place_range"))
+    same_time = near.groupBy(*by, "_time_range", apart.alias("_apart")).applyInArrow(
+        lambda part: _count_within(part, "_place_range", "_same_time"), StructType([*near.schema.fields]).add("_same_time", "long")
+    )
+    joined = same_time.join(grid, _null_safe_on(same_time, grid, keys))
+    total = F.col("_near") + F.col("_same_time") + F.coalesce(F.col("_far"), F.lit(0))
+    return joined.select(*[same_time[c] for c in df.columns], total.alias(name))

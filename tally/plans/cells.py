@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.plans.wide import FAMILIES
+from tally.plans.arrivals import ARRIVAL_RECORDS_SQL
+from tally.plans.wide import FAMILIES, arrival_cells, arrival_cells_sql
 from tally.session import run_dir
 from tally.sinks.tables import bucket_count, read_latest_buckets, write_next_buckets, versions
 from tally.sources.tables import read_table
@@ -90,6 +91,22 @@ def apply_cell_puts(spark: SparkSession, data_dir: str, state_root: str | None =
     return current_cells(spark, state_root)
 
 
+def arrival_cells_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded arrivals with all cell writes to their table applied: one row per cell that has a value.
+
+    Any write is newer than the load. A loaded value has neither written_at nor put_id.
+    """
+    cell = CELL[1:]
+    loaded = arrival_cells(spark, data_dir).where(F.col("value").isNotNull()).select(
+        *cell, F.encode("value", "UTF-8").alias("value"), F.lit(False).alias("written"),
+        F.lit(None).cast("timestamp").alias("written_at"), F.lit(None).cast("long").alias("put_id"),
+    )
+    written = puts(spark, data_dir).where(F.col("table_name") == "arrivals").withColumn("written", F.lit(True))
+    both = loaded.unionByName(written.select(*loaded.columns))
+    newest = both.groupBy(*cell).agg(F.max(F.struct("written", "written_at", "put_id", "value")).alias("_w"))
+    return newest.where(F.col("_w.value").isNotNull()).select(*cell, "_w.value", "_w.written_at", "_w.put_id")
+
+
 def known_pair():
     pairs = [(F.col("family") == fam) & F.col("qualifier").isin(*cols) for fam, cols in FAMILIES.items()]
     return pairs[0] | pairs[1]
@@ -152,6 +169,18 @@ SELECT table_name, row_key, family, qualifier, value, written_at, put_id FROM (
 WHERE k = 1 AND value IS NOT NULL
 """
 
+ARRIVAL_CELLS_CURRENT_SQL = f"""
+WITH p AS (
+  SELECT row_key, family, qualifier, value, written_at, put_id FROM cell_puts WHERE table_name = 'arrivals'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY written_at DESC, put_id DESC) = 1
+)
+SELECT * FROM p WHERE value IS NOT NULL
+UNION ALL
+SELECT row_key, family, qualifier, encode(value), NULL, NULL
+FROM ({arrival_cells_sql(ARRIVAL_RECORDS_SQL)}) c ANTI JOIN p USING (row_key, family, qualifier)
+WHERE value IS NOT NULL
+"""
+
 CELL_WRITE_CONFLICTS_SQL = """
 WITH m AS (SELECT table_name, row_key, family, qualifier, max(written_at) AS written_at
            FROM cell_puts GROUP BY ALL)

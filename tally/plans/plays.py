@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tally.functions.fields import comma_fields, field_at, int_or_null
 from tally.functions.time import utc_hour
 from tally.operators.aggregate import asc, desc, rank_within, top_k
-from tally.operators.numbering import min_after
+from tally.operators.numbering import count_overtakers
 from tally.operators.sketches import frequent_items
 from tally.sources.tables import read_table
 
@@ -100,39 +100,10 @@ def file_table(lines: DataFrame) -> DataFrame:
 
 
 def late_play_files(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
-    """Files that landed after some file of the same folder whose name sorts later.
-
-    A file is late when the earliest landing among later-named files of its
-    folder precedes its own; that minimum is scanned over name ranges, so a
-    folder holding most files is still split across tasks. Only late files are
-    then paired, and only with files landing inside their lateness window
-    (hour buckets), so no folder-wide all-pairs join is formed.
-    """
+    """Files that landed after files of the same folder whose names sort later, and after how many."""
     files = file_table(play_lines(spark, data_dir))
-    scanned = min_after(files, "landed_at", "file_name", by=["folder"], name="_first_later",
-                        ranges=ranges)
-    late = scanned.where(F.col("_first_later") < F.col("landed_at"))
-    hour = F.expr("INTERVAL 1 HOUR")
-    spans = late.select(
-        "folder", "file_name", "landed_at", "lines",
-        F.explode(
-            F.sequence(utc_hour("_first_later"), utc_hour("landed_at"), hour)
-        ).alias("_hour"),
-    )
-    others = files.select(
-        F.col("folder").alias("o_folder"),
-        F.col("file_name").alias("o_name"),
-        F.col("landed_at").alias("o_landed"),
-        utc_hour("landed_at").alias("o_hour"),
-    )
-    pairs = spans.join(
-        others,
-        (spans["folder"] == others["o_folder"]) & (spans["_hour"] == others["o_hour"])
-        & (others["o_name"] > spans["file_name"]) & (others["o_landed"] < spans["landed_at"]),
-    )
-    return pairs.groupBy("file_name", "landed_at", "lines").agg(F.count(F.lit(1)).alias("overtaken_by")).select(
-        "file_name", "landed_at", "overtaken_by", "lines"
-    )
+    counted = count_overtakers(files, "file_name", "landed_at", by=["folder"], ranges=ranges)
+    return counted.where(F.col("overtaken_by") > 0).select("file_name", "landed_at", "overtaken_by", "lines")
 
 
 def duplicate_play_files(spark: SparkSession, data_dir: str) -> DataFrame:

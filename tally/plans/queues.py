@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.time import utc_hour
 from tally.operators.aggregate import rank_within
-from tally.operators.numbering import number_rows, previous_value
+from tally.operators.numbering import count_overtakers, number_rows, previous_value
 from tally.session import run_dir
 from tally.sources.tables import read_table
 
@@ -161,6 +161,18 @@ def claims_per_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overtaken_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items left waiting while newer ones of their queue were taken, and by how many of those.
+
+    An item without a claim still waits; items whose claims all lack a time are left out.
+    """
+    known = items(spark, data_dir).select("queue_name", "seq")
+    takes = first_takes(claims(spark, data_dir)).withColumn("_claimed", F.lit(True))
+    placed = known.join(takes, "seq", "left").where("_claimed IS NULL OR taken_at IS NOT NULL")
+    counted = count_overtakers(placed.select("queue_name", "seq", "taken_at"), "seq", "taken_at", by=["queue_name"])
+    return counted.where(F.col("overtaken_by") > 0)
+
+
 def hour(c):
     return utc_hour(c)
 
@@ -266,3 +278,14 @@ FROM queue_claims GROUP BY consumer
 """
 
 DRAIN_QUEUE_ONCE_SQL = f"SELECT seq, queue_name, producer_id, producer_seq, payload, enqueued_at FROM ({ITEMS_SQL})"
+
+OVERTAKEN_ITEMS_SQL = """
+WITH c AS (SELECT seq, min(taken_at) AS taken_at FROM queue_claims GROUP BY seq),
+i AS (
+  SELECT DISTINCT q.queue_name, q.seq, c.taken_at FROM queue_items q LEFT JOIN c USING (seq)
+  WHERE c.seq IS NULL OR c.taken_at IS NOT NULL
+)
+SELECT a.queue_name, a.seq, a.taken_at, count(*) AS overtaken_by
+FROM i a JOIN i b ON a.queue_name = b.queue_name AND b.seq > a.seq AND b.taken_at < coalesce(a.taken_at, 'infinity')
+GROUP BY ALL
+"""

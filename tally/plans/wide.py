@@ -8,13 +8,15 @@ holds state, wayin, year, month and count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.numbering import number_rows
 from tally.plans.arrivals import arrival_lines, arrival_records, non_blank
 from tally.session import run_dir
-from tally.sinks.tables import replace_table
+from tally.sinks.tables import committed_versions, replace_table, versions
 
 # Column families and their qualifiers, in stored order.
 FAMILIES = {
@@ -23,18 +25,22 @@ FAMILIES = {
 }
 
 
-def flat_rows(lines: DataFrame) -> DataFrame:
-    """row_key plus the seven field texts of every loaded line."""
+def flat_rows(lines: DataFrame, after: int = 0, width: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+    """row_key plus the seven field texts of every loaded line, and the columns of `lines` named in `keep`.
+
+    Rows are numbered on from `after`; numbers of fewer than `width` digits get leading zeros.
+    """
     recs = arrival_records(lines).select(
-        "line_id", "continent", "country", "state", "wayin",
+        "line_id", *keep, "continent", "country", "state", "wayin",
         F.col("year_text").alias("year"), "month", F.col("count_text").alias("count"),
     )
     numbered = number_rows(recs, "line_id", name="_n")
-    return numbered.select(F.concat(F.lit("row_"), F.col("_n").cast("string")).alias("row_key"), *sum(FAMILIES.values(), []))
+    number = F.format_string(f"%0{width}d" if width else "%d", F.col("_n") + after)
+    return numbered.select(F.concat(F.lit("row_"), number).alias("row_key"), *keep, *sum(FAMILIES.values(), []))
 
 
-def nest_families(flat: DataFrame) -> DataFrame:
-    return flat.select("row_key", *[F.struct(*cols).alias(fam) for fam, cols in FAMILIES.items()])
+def nest_families(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return flat.select("row_key", *keep, *[F.struct(*cols).alias(fam) for fam, cols in FAMILIES.items()])
 
 
 def to_cells(flat: DataFrame) -> DataFrame:
@@ -65,6 +71,34 @@ def load_wide_table(spark: SparkSession, data_dir: str, name: str = "arrivals_wi
     return spark.table(name)
 
 
+def extend_wide_table(lines: DataFrame, root: str, width: int = 0) -> int:
+    """Add the lines of files that the table below `root` lacks, numbered on from its last row; returns rows added.
+
+    Every run writes one folder of its own and leaves the others as they are.
+    A run that failed has no success marker, so the next one loads its files.
+    One run at a time may add to a table.
+    """
+    spark = lines.sparkSession
+    stored = committed_versions(spark, root)
+    loaded = 0
+    if stored:
+        table = spark.read.parquet(*stored.values())
+        lines = lines.join(table.select("file_name").distinct(), "file_name", "left_anti")
+        loaded = table.count()
+    lines = non_blank(lines)
+    if lines.isEmpty():
+        return 0
+    rows = nest_families(flat_rows(lines, loaded, width, keep=["file_name"]), keep=["file_name"])
+    path = f"{root}/version={versions(spark, root)[1] + 1}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path).count()
+
+
+def extended_table(spark: SparkSession, root: str) -> DataFrame:
+    """All rows that `extend_wide_table` stored below `root`."""
+    return spark.read.parquet(*committed_versions(spark, root).values()).select("row_key", *FAMILIES)
+
+
 def load_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how many rows the wide load stores (non-blank lines, N and not N + 1)."""
     return non_blank(arrival_lines(spark, data_dir)).agg(F.count(F.lit(1)).alias("loaded_rows"))

@@ -56,6 +56,18 @@ def versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
     return committed, highest
 
 
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every committed version under `root`, oldest first."""
+    fs, hpath, jvm = hadoop_fs(spark, root)
+    found = [status.getPath() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    committed = {
+        int(path.getName().split("=", 1)[1]): path.toString()
+        for path in found
+        if path.getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    }
+    return dict(sorted(committed.items()))
+
+
 def bucket_count(spark: SparkSession, root: str, wanted: int) -> int:
     """The bucket count of the bucketed state under `root`, fixed by its first write.
 
@@ -75,18 +87,11 @@ def bucket_count(spark: SparkSession, root: str, wanted: int) -> int:
 
 def latest_bucket_paths(spark: SparkSession, root: str, only: list[int] | None = None) -> list[str]:
     """For every bucket (or those in `only`), the folder of the newest committed version that wrote it."""
-    fs, hpath, jvm = hadoop_fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    committed = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            committed.append((int(name.split("=", 1)[1]), status.getPath()))
+    fs, _, jvm = hadoop_fs(spark, root)
     wanted = None if only is None else set(only)
     newest: dict[int, str] = {}
-    for _, vpath in sorted(committed, key=lambda v: v[0]):
-        for status in fs.listStatus(vpath):
+    for version in committed_versions(spark, root).values():
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version)):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("bucket="):
                 bucket = int(name.split("=", 1)[1])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tally.operators.numbering import number_rows, previous_value
+from tally.operators.numbering import count_overtakers, number_rows, previous_value
 from tally.plans import barrier as B
 from tally.plans import queues as Q
 from tests.helpers import assert_same, duck, rows_of
@@ -19,6 +19,7 @@ from tests.helpers import assert_same, duck, rows_of
         (Q.merge_ordered, Q.MERGE_ORDERED_SQL),
         (Q.next_pending, Q.NEXT_PENDING_SQL),
         (Q.feed_gaps, Q.FEED_GAPS_SQL),
+        (Q.overtaken_items, Q.OVERTAKEN_ITEMS_SQL),
         (Q.queue_backlog_hourly, Q.QUEUE_BACKLOG_HOURLY_SQL),
     ],
 )
@@ -112,13 +113,20 @@ def test_pending_and_claims_against_sql(spark, sf_mid):
     assert rows_of(Q.double_claims(spark, sf_mid)) == doubles
 
 
-def test_min_after_across_ranges(spark):
-    from tally.operators.numbering import min_after
+def test_overtakers_are_counted_across_ranges(spark):
+    # Made-up rows: names in two groups, many equal times, some rows without a time.
+    rows = [("a" if i % 4 else None, f"n{i:04d}", None if i % 9 == 0 else (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "grp string, name string, v long").withColumn("v", F.timestamp_seconds("v"))
+    got = {r.name: r.overtaken_by for r in count_overtakers(df, "name", "v", by=["grp"], ranges=12).collect()}
+    for grp, name, v in rows:
+        assert got[name] == sum(g == grp and n > name and w is not None and (v is None or w < v) for g, n, w in rows)
 
-    # Made-up rows: names in two groups, values unrelated to name order.
-    rows = [("a" if i % 4 else "b", f"n{i:04d}", (i * 37) % 101) for i in range(400)]
-    df = spark.createDataFrame(rows, "grp string, name string, v long")
-    got = {(r.grp, r.name): r.m for r in min_after(df, "v", "name", by=["grp"], name="m", ranges=12).collect()}
-    for grp, name, _ in rows:
-        later = [v for g, n, v in rows if g == grp and n > name]
-        assert got[(grp, name)] == (min(later) if later else None)
+
+def test_overtaken_items_by_hand(spark, scratch):
+    # Made-up queue: 1 waits while 2 and 3 were taken, 2 was taken after 3, 4 has a claim without a time.
+    spark.createDataFrame([(1, "q"), (2, "q"), (2, "q"), (3, "q"), (4, "q"), (5, "other")], "seq long, queue_name string").write.parquet(
+        f"{scratch}/queue_items.parquet")
+    claims = spark.createDataFrame([(2, "x", 20), (2, "y", 30), (3, "x", 10), (4, "x", None), (9, "x", 1)], "seq long, consumer string, t long")
+    claims.select("seq", "consumer", F.timestamp_seconds("t").alias("taken_at")).write.parquet(f"{scratch}/queue_claims.parquet")
+    found = Q.overtaken_items(spark, scratch).select("queue_name", "seq", F.unix_seconds("taken_at"), "overtaken_by")
+    assert rows_of(found) == [("q", 1, None, 2), ("q", 2, 20, 1)]
