@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tally.llm.common import id_key, stored
+from tally.llm.common import id_key, stored, whole_rows
 from tally.llm.components import connected_components
 from tally.sources.tables import read_table
 
@@ -170,12 +170,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, id_
                          text_col: str = "text") -> DataFrame:
     """`docs` with one document of every near-duplicate component, the one with the smallest id.
 
-    Columns stay as they are. Ids tell rows apart: rows that repeat a kept id
-    give one row.
+    Columns stay as they are. Rows are told apart by id and text, so different
+    texts that share an id, or have none, stay unless they are near-duplicates.
     """
-    kept = near_duplicates(docs, width, distance, id_col, text_col).where("kept").select(id_key(id_col).alias("_key"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), id_key(id_col).alias("_key"))
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(whole_rows(docs), id_key(id_col).alias("_key"), F.sha2(text, 256).alias("_digest"))
+    marked = docs.select(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.sha2(text, 256).alias("digest")).alias("id"),
+                         F.col(text_col).alias("text"))
+    kept = near_duplicates(marked, width, distance, "id", "text").where("kept").select(
+        id_key("id.id").alias("_key"), F.col("id.digest").alias("_digest"))
+    return rows.join(kept, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,15 @@ def test_repeated_rows_and_null_ids_keep_one_row(spark):
     assert sum(r.kept for r in near_duplicates(docs).collect()) == 2
 
 
+def test_near_duplicates_with_missing_or_shared_ids_keep_different_texts(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(None, one), (None, two), (None, two), (None, None), (7, three), (7, one + " end"), (7, "short")]
+    got = drop_near_duplicates(frame(spark, rows), distance=7).collect()
+    assert sorted((str(r.doc_id), r.text) for r in got if r.text) == sorted(
+        [("None", two), ("7", three), ("7", "short"), *[(str(r.doc_id), r.text) for r in got if r.text and r.text.startswith(one)]])
+    assert sum(r.text is None for r in got) == 1 and any((r.text or "").startswith(one) for r in got)
+
+
 def plain_fingerprint(text):
     words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
