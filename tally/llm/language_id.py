@@ -19,8 +19,12 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1500
 CENTROIDS = 4
 ROUNDS = 12
-#: A text is rejected if its similarity to the nearest centroid is below this share of the least similar sampled text's.
-REJECT_BELOW = 0.3
+#: A text is rejected if its similarity to the nearest centroid is below a share of the least similar sample of its
+#: language and length class: whole texts from LONG bytes of letters on, and the first SHORT bytes of any text below.
+#: Short texts vary more, so theirs is the smaller share.
+REJECT_BELOW = (0.3, 0.6)
+LONG = 128
+SHORT = 16
 #: ASCII letters in lower case; every other ASCII character as a space; other bytes as they are.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -37,8 +41,8 @@ def language_counts(text: bytes) -> np.ndarray:
     return gram_counts(letters(text), DIMS)
 
 
-def cluster(rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids of unit vectors by cosine, and the lowest similarity of a row to each.
+def cluster(rows: np.ndarray, wanted: int) -> np.ndarray:
+    """Unit centroids of unit vectors by cosine.
 
     Starts from the row nearest the mean, then takes the row least like those
     taken, so the same rows give the same centroids.
@@ -50,15 +54,24 @@ def cluster(rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         nearest = (rows @ centres.T).argmax(axis=1)
         used = np.unique(nearest)
         centres = unit_vectors(np.stack([rows[nearest == c].mean(axis=0) for c in used]))
-    likeness = rows @ centres.T
-    nearest = likeness.argmax(axis=1)
-    used = np.unique(nearest)
-    return centres[used], np.array([likeness[nearest == c, c].min() for c in used])
+    return centres[np.unique((rows @ centres.T).argmax(axis=1))]
+
+
+def rejection_limits(texts: list[bytes], rows: np.ndarray, centres: np.ndarray, idf: np.ndarray) -> list[float]:
+    """The similarity below which short and long texts are rejected, from sampled texts given as letters and vectors.
+
+    Short texts are rare in most corpora, so the beginning of every text
+    stands for one. Without a long text, long ones are held to the same.
+    """
+    starts = weighted([gram_counts(t[:SHORT], DIMS) for t in texts], idf)
+    short = REJECT_BELOW[0] * float((starts @ centres.T).max(axis=1).min())
+    long = np.array([len(t) >= LONG for t in texts])
+    return [short, REJECT_BELOW[1] * float((rows[long] @ centres.T).max(axis=1).min()) if long.any() else short]
 
 
 def fit_centroids(docs: DataFrame, learn: Column, idf: np.ndarray, id_col: str, text_col: str,
                   lang_col: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(languages, centroids, lowest similarities): one entry per centroid.
+    """(languages, centroids, rejection limits of short and long texts): one entry per centroid.
 
     The number of languages bounds what reaches the driver. Each language's
     sample is clustered in a task of its own.
@@ -67,21 +80,24 @@ def fit_centroids(docs: DataFrame, learn: Column, idf: np.ndarray, id_col: str,
         F.col(lang_col).cast("string").alias("lang"), id_key(id_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return [], np.zeros((0, DIMS), np.float32), np.zeros(0)
+        return [], np.zeros((0, DIMS), np.float32), np.zeros((0, 2))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_PER_LANGUAGE / n)])
     sample = known.where(unit_interval(F.col("key"), F.lit("sample")) < F.element_at(share, F.col("lang")))
 
     def fit(table: pa.Table) -> pa.Table:
-        rows = weighted([language_counts(t.as_py() or b"") for t in table.column("text")], idf)
-        rows = rows[rows.any(axis=1)]
-        centres, lowest = cluster(rows, CENTROIDS) if len(rows) else (rows, np.zeros(0))
+        texts = [letters(t.as_py()) for t in table.column("text")]
+        rows = weighted([gram_counts(t, DIMS) for t in texts], idf)
+        used = rows.any(axis=1)
+        texts, rows = [t for t, u in zip(texts, used) if u], rows[used]
+        centres = cluster(rows, CENTROIDS) if texts else rows
+        limits = [rejection_limits(texts, rows, centres, idf)] * len(centres) if texts else []
         return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(centres), pa.string()),
-                         "centre": pa.array(list(centres), pa.list_(pa.float32())), "lowest": pa.array(lowest, pa.float64())})
+                         "centre": pa.array(list(centres), pa.list_(pa.float32())), "limits": pa.array(limits, pa.list_(pa.float64()))})
 
-    found = sample.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, lowest double").collect()
+    found = sample.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, limits array<double>").collect()
     found.sort(key=lambda r: (r["lang"], r["centre"]))
     return ([r["lang"] for r in found], np.array([r["centre"] for r in found], np.float32).reshape(-1, DIMS),
-            np.array([r["lowest"] for r in found]))
+            np.array([r["limits"] for r in found]).reshape(-1, 2))
 
 
 def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -97,28 +113,32 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str
 
     Null texts and texts without a letter are `und` with score 0, and
     rejected. Others are rejected if they lie much farther from their centroid
-    than any sampled text. With nothing to learn from every row is `und`, and
-    only those without letters are rejected. Existing columns of these names
-    are replaced; an empty table stays empty.
+    than any sampled text of that language and of their length class, so texts
+    in a language never learned go unless they are short. With nothing to
+    learn from every row is `und`, and only those without letters are
+    rejected. Existing columns of these names are replaced; an empty table
+    stays empty.
     """
     learn = F.lit(True) if learn is None else learn
     idf = inverse_frequencies(
         docs.where(learn & F.col(lang_col).isNotNull()).select(F.col(text_col).cast("binary")), language_counts, DIMS)
-    names, centres, lowest = fit_centroids(docs, learn, idf, id_col, text_col, lang_col)
-    model = docs.sparkSession.sparkContext.broadcast((names, np.ascontiguousarray(centres.T), lowest.min(initial=1) * REJECT_BELOW, idf))
+    names, centres, limits = fit_centroids(docs, learn, idf, id_col, text_col, lang_col)
+    model = docs.sparkSession.sparkContext.broadcast((names, np.ascontiguousarray(centres.T), limits, idf))
     made = ["lang_pred", "score", "rejected"]
     rows = docs.select(whole_rows(docs))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, centres, limit, idf = model.value
+        names, centres, limits, idf = model.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                vectors = weighted([language_counts(t.as_py() or b"") for t in row_texts(part, text_col)], idf)
+                texts = [letters(t.as_py()) for t in row_texts(part, text_col)]
+                vectors = weighted([gram_counts(t, DIMS) for t in texts], idf)
                 empty = ~vectors.any(axis=1)
                 if names:
                     likeness = vectors @ centres
                     best = likeness.argmax(axis=1)
+                    limit = limits[best, [int(len(t) >= LONG) for t in texts]]
                     score = np.clip(likeness.max(axis=1).astype(np.float64), 0, 1)
                     found, rejected = [UNKNOWN if e else names[b] for b, e in zip(best, empty)], empty | (score < limit)
                 else:

@@ -38,6 +38,22 @@ def test_texts_without_letters_and_strange_texts_are_rejected(spark):
     assert identify_languages(frame(spark, [])).collect() == []
 
 
+def test_long_texts_in_languages_never_learned_are_rejected(spark, sf_mid):
+    foreign = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, "
+        "ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+    ]
+    clean = ["Re.", "The and of that", "All human beings are born free and equal in dignity and rights. They are endowed with reason "
+             "and conscience and should act towards one another in a spirit of brotherhood."]
+    known = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
+    extra = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(clean + [t * 3 for t in foreign])], known.schema)
+    got = identify_languages(known.union(extra)).where("doc_id < 0").orderBy(F.desc("doc_id")).collect()
+    assert [r.rejected for r in got] == [False] * len(clean) + [True] * len(foreign)
+
+
 def test_quality_of_held_out_labels(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
     rows = document_quality(spark, sf_mid).where("held_out").join(labels, "doc_id").collect()
