@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tally.llm.bpe import VOCABULARY, encode_texts
+from tally.llm.context_mixing import ORDERS, Contexts
 from tally.llm.language_id import document_languages, identify_languages
-from tally.llm.lm_scoring import score_texts
+from tally.llm.lm_scoring import context_totals, in_key_order, score_texts
 from tally.llm.quality import document_quality, score_quality
 
 SCHEMA = "doc_id long, text string, lang string, score string, token_ids string"
@@ -86,6 +87,26 @@ def test_token_counts_and_base_scores_match_plain_counting(spark):
     assert got[-1].score / got[-1].n_tokens < sum(r.score for r in got[:80]) / sum(r.n_tokens for r in got[:80])
 
 
+def test_context_counts_are_those_of_plain_counting(spark):
+    rng = random.Random(4)
+    words = {bytes(rng.choices(b"abcdefgh", k=rng.randrange(9))): rng.randrange(5) for _ in range(3000)}
+    plain = Counter()
+    past = lambda word, i, k: (b" " * k + word)[i:i + k]
+    for word, n in words.items():
+        for i, byte in enumerate(word + b" "):
+            for k in ORDERS:
+                plain[k, past(word, i, k)] += n
+                plain[k, past(word, i, k), byte] += n
+    table = spark.createDataFrame([(i % 3, bytearray(w), n) for i, (w, n) in enumerate(words.items())], "place int, word binary, n long")
+    totals = context_totals(table, 5)
+    own = [w for i, w in enumerate(words) if i % 3 == 1]
+    found, rows = Contexts(own), in_key_order(totals.where("place = 1").toArrow())
+    for word, start in zip(own, found.starts):
+        for i, byte in enumerate(word + b" "):
+            for k, place in zip(ORDERS, found.place[:, start + i]):
+                assert (rows[place, 0], rows[place, 8]) == (plain[k, past(word, i, k)], plain[k, past(word, i, k), byte])
+
+
 def test_likelihoods_without_training_texts(spark):
     rows = score_texts(frame(spark, ["ab", None]), F.lit(False)).orderBy("doc_id").collect()
     # Bits of the letters, the blank after the word and the end.
