@@ -87,6 +87,14 @@ def test_token_counts_and_base_scores_match_plain_counting(spark):
     assert got[-1].score / got[-1].n_tokens < sum(r.score for r in got[:80]) / sum(r.n_tokens for r in got[:80])
 
 
+def test_known_phrases_score_better_than_their_words_in_another_order(spark):
+    phrase = "one way or another we will get there in the end".split()
+    learned = [" ".join(phrase)] * 20 + [" ".join(random.Random(i).sample(phrase, 5)) for i in range(20)]
+    docs = frame(spark, [*learned, " ".join(phrase), " ".join(reversed(phrase))])
+    told, turned = score_texts(docs, F.col("doc_id") < 40).where("doc_id >= 40").orderBy("doc_id").collect()
+    assert told.base_score == pytest.approx(turned.base_score) and told.score > turned.score + 3
+
+
 def test_context_counts_are_those_of_plain_counting(spark):
     rng = random.Random(4)
     words = {bytes(rng.choices(b"abcdefgh", k=rng.randrange(9))): rng.randrange(5) for _ in range(3000)}
