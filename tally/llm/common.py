@@ -52,6 +52,20 @@ def row_columns(docs: DataFrame, made: list[str]) -> list[Column]:
     return [F.col(f"row.`{c}`") for c in docs.columns if c not in made]
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Join each of `rows` with the row of `groups` that shares its `keys`, however many rows one group has.
+
+    `size` holds how many rows a group has. Fewer than a thousand groups can
+    have over a thousandth of all rows each, so those are broadcast and their
+    rows stay where they are; the rest are joined by a shuffle. Keys have no
+    nulls. Both sides are read twice, so they should be stored tables.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    others = rows.join(hot.select(*keys), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(others.join(groups.where(F.col(size) * 1000 <= total), keys))
+
+
 def crc_fold(id_col: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its id as text, modulo `folds`; a null id counts as empty text."""
     return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
