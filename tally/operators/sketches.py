@@ -1,59 +1,31 @@
-"""Mergeable frequency summaries for heavy hitters in one pass.
-
-Each task reduces its rows to at most `capacity` (key, count) counters with
-the Misra-Gries rule, so the shuffle carries partitions x capacity rows
-whatever the number of distinct keys. Summed summaries under-count any key by
-at most N / (capacity + 1) over N input rows.
-"""
+"""Frequent items in one pass, from summaries of bounded size that Spark merges between tasks."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-
-def misra_gries(counts: pd.DataFrame, name: str, capacity: int) -> pd.DataFrame:
-    """Keep the `capacity` largest counters after subtracting the next-largest count."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(name, ascending=False, kind="stable")
-    cut = ordered[name].iloc[capacity]
-    kept = ordered.iloc[:capacity].copy()
-    kept[name] = kept[name] - cut
-    return kept[kept[name] > 0]
+#: A summary that tracks n items is off by at most this share of all rows, divided by n.
+ERROR_OF_SUMMARY = 3.5
+LEAST_TRACKED, MOST_TRACKED = 10_000, 1_000_000
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], error: float, name: str = "count_est") -> DataFrame:
-    """Estimated counts of the frequent key tuples of `df`.
+    """Estimated counts of the most frequent key tuples of `df`, nulls included.
 
-    Every returned estimate is at most the true count and at least the true
-    count minus error * N; every key with more than error * N rows is returned.
-    A task holds one Arrow batch plus at most a few times 1/error counters.
+    Estimates are within error * N of the true counts over N rows, and every
+    key with more than error * N rows is returned. With fewer than
+    `LEAST_TRACKED` different keys the counts are exact.
     """
-    keys = list(keys)
-    capacity = math.ceil(1.0 / error)
-    schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys) + f", `{name}` bigint"
-
-    def merge(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        both = pd.concat(parts, ignore_index=True)
-        return both.groupby(keys, dropna=False, as_index=False, sort=False)[name].sum()
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for batch in batches:
-            counts = batch[keys].value_counts(dropna=False).rename(name).reset_index()
-            summary = counts if summary is None else merge([summary, counts])
-            if len(summary) > 4 * capacity:
-                summary = misra_gries(summary, name, capacity)
-        if summary is None:
-            return
-        out = misra_gries(summary, name, capacity)
-        out[name] = out[name].astype("int64")
-        yield out
-
-    summaries = df.select(*keys).mapInPandas(summarize, schema)
-    return summaries.groupBy(*keys).agg(F.sum(name).alias(name))
+    tracked = max(LEAST_TRACKED, math.ceil(2 * ERROR_OF_SUMMARY / error))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"an error below {2 * ERROR_OF_SUMMARY / MOST_TRACKED} needs exact counts")
+    # Summaries take single values, so a key tuple goes in as JSON, which leaves out nulls.
+    key = F.to_json(F.struct(*keys)).alias("_key")
+    top = df.select(key).agg(F.expr(f"approx_top_k(_key, {math.ceil(1 / error)}, {tracked})").alias("_top"))
+    found = top.select(F.inline("_top")).select(F.from_json("item", StructType([df.schema[k] for k in keys])).alias("_key"), "count")
+    return found.select("_key.*", F.col("count").alias(name))

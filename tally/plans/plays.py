@@ -29,7 +29,11 @@ def play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_records(lines: DataFrame) -> DataFrame:
     """One record per non-empty line: split on every comma, ids as bigint, empty text as null."""
-    parsed = lines.where(F.col("line") != "").withColumn("_fields", comma_fields(F.col("line")))
+    return with_play_fields(lines.where(F.col("line") != ""))
+
+
+def with_play_fields(lines: DataFrame) -> DataFrame:
+    parsed = lines.withColumn("_fields", comma_fields(F.col("line")))
     cols = []
     for i, name in enumerate(PLAY_FIELDS):
         text = field_at(F.col("_fields"), i)
@@ -74,10 +78,10 @@ def _id_conflicts(recs: DataFrame, id_col: str, text_col: str, count_name: str,
         well_formed(recs)
         .groupBy(id_col)
         .agg(
-            F.count_distinct(text_col).alias(count_name),
             F.sort_array(F.collect_set(text_col)).alias(list_name),
             F.count(F.lit(1)).alias("plays"),
         )
+        .select(id_col, F.size(list_name).cast("long").alias(count_name), list_name, "plays")
         .where(F.col(count_name) > 1)
     )
 
@@ -154,7 +158,7 @@ def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_songs(spark: SparkSession, data_dir: str, error: float = 0.0025) -> DataFrame:
-    """Top ten songs by a one-pass Misra-Gries play estimate (under-count at most error x N)."""
+    """Top ten songs by a one-pass play estimate that is off by at most error x N."""
     est = frequent_items(records(spark, data_dir), SONG, error, "plays_est")
     return top_k(est, [desc("plays_est"), asc("song_title"), asc("artist_name")], 10).select(
         "pos", *SONG, "plays_est"
@@ -163,21 +167,13 @@ def approx_top_songs(spark: SparkSession, data_dir: str, error: float = 0.0025)
 
 def play_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, blank lines, quarantined lines and distinct songs."""
-    recs = play_records(play_lines(spark, data_dir)).withColumn("reason", rejection_reason())
-    per_file_recs = recs.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
-        F.count_distinct(F.struct(*SONG)).alias("songs"),
-    )
-    per_file = play_lines(spark, data_dir).groupBy("file_name").agg(
+    blank = F.col("line") == ""
+    return with_play_fields(play_lines(spark, data_dir)).groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line") == "").alias("blank_lines"),
-    )
-    out = per_file.join(per_file_recs, "file_name", "left")
-    return out.select(
-        "file_name", "landed_at", "lines", "blank_lines",
-        F.coalesce("malformed", F.lit(0).cast("bigint")).alias("malformed"),
-        F.coalesce("songs", F.lit(0).cast("bigint")).alias("songs"),
+        F.count_if(blank).alias("blank_lines"),
+        F.count_if(~blank & rejection_reason().isNotNull()).alias("malformed"),
+        F.count_distinct(F.when(~blank, F.struct(*SONG))).alias("songs"),
     )
 
 

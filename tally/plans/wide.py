@@ -8,15 +8,15 @@ holds state, wayin, year, month and count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.fields import strip_one_cr
 from tally.operators.numbering import number_rows
 from tally.plans.arrivals import arrival_lines, arrival_records, non_blank
 from tally.session import run_dir
-from tally.sinks.tables import committed_versions, replace_table, versions
+from tally.sinks.tables import committed_versions, read_folders, replace_table, versions
+from tally.sources.files import read_text_files, relative_name
 
 # Column families and their qualifiers, in stored order.
 FAMILIES = {
@@ -25,22 +25,22 @@ FAMILIES = {
 }
 
 
-def flat_rows(lines: DataFrame, after: int = 0, width: int = 0, keep: Sequence[str] = ()) -> DataFrame:
-    """row_key plus the seven field texts of every loaded line, and the columns of `lines` named in `keep`.
+def flat_rows(lines: DataFrame, after: int = 0, width: int = 0) -> DataFrame:
+    """row_key plus the seven field texts of every loaded line.
 
     Rows are numbered on from `after`; numbers of fewer than `width` digits get leading zeros.
     """
     recs = arrival_records(lines).select(
-        "line_id", *keep, "continent", "country", "state", "wayin",
+        "line_id", "continent", "country", "state", "wayin",
         F.col("year_text").alias("year"), "month", F.col("count_text").alias("count"),
     )
     numbered = number_rows(recs, "line_id", name="_n")
     number = F.format_string(f"%0{width}d" if width else "%d", F.col("_n") + after)
-    return numbered.select(F.concat(F.lit("row_"), number).alias("row_key"), *keep, *sum(FAMILIES.values(), []))
+    return numbered.select(F.concat(F.lit("row_"), number).alias("row_key"), *sum(FAMILIES.values(), []))
 
 
-def nest_families(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return flat.select("row_key", *keep, *[F.struct(*cols).alias(fam) for fam, cols in FAMILIES.items()])
+def nest_families(flat: DataFrame) -> DataFrame:
+    return flat.select("row_key", *[F.struct(*cols).alias(fam) for fam, cols in FAMILIES.items()])
 
 
 def to_cells(flat: DataFrame) -> DataFrame:
@@ -71,32 +71,44 @@ def load_wide_table(spark: SparkSession, data_dir: str, name: str = "arrivals_wi
     return spark.table(name)
 
 
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, rows) of every file in the table below `root`."""
+    return read_folders(spark, [f"{root}/files={number}" for number in committed_versions(spark, root)], "file_name string, rows long")
+
+
+def new_file_lines(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The lines of those files below `folder` that the table below `root` lacks; no other file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    names = files.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"))
+    new = names.join(loaded_files(spark, root), "file_name", "left_anti").collect()
+    return read_text_files(spark, folder, only=[r.file_name for r in new])
+
+
 def extend_wide_table(lines: DataFrame, root: str, width: int = 0) -> int:
     """Add the lines of files that the table below `root` lacks, numbered on from its last row; returns rows added.
 
-    Every run writes one folder of its own and leaves the others as they are.
-    A run that failed has no success marker, so the next one loads its files.
-    One run at a time may add to a table.
+    Every run writes one folder of rows and, before it, a list of its files, so
+    that a later run needs the lists only. A run that failed has no success
+    marker on its rows, so the next one loads its files. One run at a time may
+    add to a table.
     """
     spark = lines.sparkSession
-    stored = committed_versions(spark, root)
-    loaded = 0
-    if stored:
-        table = spark.read.parquet(*stored.values())
-        lines = lines.join(table.select("file_name").distinct(), "file_name", "left_anti")
-        loaded = table.count()
-    lines = non_blank(lines)
+    loaded = loaded_files(spark, root)
+    lines = lines.join(loaded.select("file_name"), "file_name", "left_anti")
     if lines.isEmpty():
         return 0
-    rows = nest_families(flat_rows(lines, loaded, width, keep=["file_name"]), keep=["file_name"])
-    path = f"{root}/version={versions(spark, root)[1] + 1}"
-    rows.write.parquet(path)
-    return spark.read.parquet(path).count()
+    number = versions(spark, root)[1] + 1
+    files = lines.groupBy("file_name").agg(F.count_if(strip_one_cr(F.col("line")) != "").alias("rows"))
+    files.write.mode("overwrite").parquet(f"{root}/files={number}")
+    before = loaded.agg(F.sum("rows")).first()[0] or 0
+    nest_families(flat_rows(lines, before, width)).write.parquet(f"{root}/version={number}")
+    return spark.read.parquet(f"{root}/files={number}").agg(F.sum("rows")).first()[0]
 
 
 def extended_table(spark: SparkSession, root: str) -> DataFrame:
     """All rows that `extend_wide_table` stored below `root`."""
-    return spark.read.parquet(*committed_versions(spark, root).values()).select("row_key", *FAMILIES)
+    families = [f"{family} struct<{', '.join(f'{c}: string' for c in cols)}>" for family, cols in FAMILIES.items()]
+    return read_folders(spark, committed_versions(spark, root).values(), ", ".join(["row_key string", *families]))
 
 
 def load_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +58,29 @@ def versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
     return committed, highest
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of every committed version under `root`, oldest first."""
+def committed_folders(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """The folders `<root>/<name>=<number>` that were written completely, by number."""
     fs, hpath, jvm = hadoop_fs(spark, root)
     found = [status.getPath() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
     committed = {
         int(path.getName().split("=", 1)[1]): path.toString()
         for path in found
-        if path.getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+        if path.getName().startswith(f"{name}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
     }
     return dict(sorted(committed.items()))
 
 
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every committed version under `root`, oldest first."""
+    return committed_folders(spark, root, "version")
+
+
+def read_folders(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
+    """The rows stored in `paths`, or none if there are no paths."""
+    paths = list(paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def bucket_count(spark: SparkSession, root: str, wanted: int) -> int:
     """The bucket count of the bucketed state under `root`, fixed by its first write.
 
@@ -102,10 +115,7 @@ def latest_bucket_paths(spark: SparkSession, root: str, only: list[int] | None =
 
 def read_latest_buckets(spark: SparkSession, root: str, schema: str, only: list[int] | None = None) -> DataFrame:
     """The current bucketed state (or the buckets in `only`), or an empty frame of `schema`."""
-    paths = latest_bucket_paths(spark, root, only)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return read_folders(spark, latest_bucket_paths(spark, root, only), schema)
 
 
 def write_next_buckets(df: DataFrame, root: str, bucket_col: str = "bucket") -> int:

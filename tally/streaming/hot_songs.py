@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.plays import SONG, hot_songs_of, play_records, song_line
+from tally.sinks.tables import hadoop_fs
 from tally.streaming.files import start_with_partitions, watch_lines, with_trigger
 
 ELLIPSIS = "..."
+STORED = "file_name string, pos int, song_title string, artist_name string, plays long, text string"
 
 
 def console_lines(ranked_rows, k: int) -> list[str]:
@@ -77,20 +79,27 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
     return start_with_partitions(with_trigger(writer, trigger), spark, batch_partitions)
 
 
+def stored_batches(spark: SparkSession, output: str) -> DataFrame:
+    """What all batches below `output` stored, each row with its batch_id; no rows before the first batch."""
+    fs, path, _ = hadoop_fs(spark, output)
+    schema = f"{STORED}, batch_id long"
+    return spark.read.schema(schema).parquet(output) if fs.exists(path) else spark.createDataFrame([], schema)
+
+
 def hot_songs_rows(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """Stored top-k rows of every batch: file_name, pos, song_title, artist_name, plays."""
-    return spark.read.parquet(output).where(F.col("pos") <= k).select("file_name", "pos", *SONG, "plays")
+    return stored_batches(spark, output).where(F.col("pos") <= k).select("file_name", "pos", *SONG, "plays")
 
 
 def console_rows(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """What each batch printed: line_no 1..k are songs, line k + 1 is the ellipsis."""
-    stored = spark.read.parquet(output)
+    stored = stored_batches(spark, output)
     text = F.when(F.col("pos") <= k, F.col("text")).otherwise(F.lit(ELLIPSIS))
     return stored.select("file_name", F.col("pos").alias("line_no"), text.alias("text"))
 
 
 def trigger_batches(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """Stored rows of the per-trigger form: batch_id, pos, song_title, artist_name, plays."""
-    return spark.read.parquet(output).where(F.col("pos") <= k).select(
-        F.col("batch_id").cast("long"), "pos", *SONG, "plays"
+    return stored_batches(spark, output).where(F.col("pos") <= k).select(
+        "batch_id", "pos", *SONG, "plays"
     )

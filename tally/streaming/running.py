@@ -1,9 +1,10 @@
 """Cumulative totals kept in checkpointed streaming state.
 
 The streaming aggregation holds one state row per key; each batch emits the
-keys it changed (update mode), and those updates are stored under
-`<output>/batch_id=<id>`, replaced if a batch is replayed. The current table
-is the newest update of each key.
+keys it changed (update mode), and those updates are stored below `<output>`,
+replaced if a batch is replayed. Now and then they are folded into a snapshot
+of all totals, so that the current table, the newest update of each key, costs
+one snapshot and the updates since.
 """
 
 from __future__ import annotations
@@ -16,31 +17,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.arrivals import MODES, arrival_records, by_mode
 from tally.plans.plays import SONG, play_records
+from tally.sinks.batches import read_batches, write_batch
 from tally.streaming.files import start_with_partitions, watch_lines, with_trigger
 
 
-def _store_updates(output: str):
-    def each_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return each_batch
+def newest_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of every key, the values of its last batch."""
+    values = [c for c in updates.columns if c not in keys]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_u"))
+    return newest.select(*keys, *[F.col(f"_u.{v}").alias(v) for v in values])
 
 
-def start_running_totals(totals: DataFrame, output: str, checkpoint: str, trigger: str,
+def start_running_totals(totals: DataFrame, keys: Sequence[str], output: str, checkpoint: str, trigger: str,
                          state_partitions: int | None = None) -> StreamingQuery:
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_store_updates(output))
-        .option("checkpointLocation", checkpoint)
-    )
+    def store_updates(updates: DataFrame, batch_id: int) -> None:
+        write_batch(updates, output, batch_id, fold=lambda rows: newest_updates(rows, keys))
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(store_updates).option("checkpointLocation", checkpoint)
     return start_with_partitions(with_trigger(writer, trigger), totals.sparkSession, state_partitions)
 
 
 def current_totals(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest stored update of every key."""
-    updates = spark.read.parquet(output)
-    newest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_u"))
-    return newest.select(*keys, *[F.col(f"_u.{v}").alias(v) for v in values])
+    """The newest stored update of every key; keys are text and values whole numbers."""
+    schema = ", ".join([f"{k} string" for k in keys] + [f"{v} long" for v in values])
+    return newest_updates(read_batches(spark, output, schema), keys).select(*keys, *values)
 
 
 def start_running_song_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -53,7 +53,7 @@ def start_running_song_counts(spark: SparkSession, landing: str, output: str, ch
     """
     recs = play_records(watch_lines(spark, landing, files_per_batch))
     totals = recs.groupBy(*SONG).agg(F.count(F.lit(1)).alias("plays"))
-    return start_running_totals(totals, output, checkpoint, trigger, state_partitions)
+    return start_running_totals(totals, SONG, output, checkpoint, trigger, state_partitions)
 
 
 def running_song_counts_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -69,7 +69,7 @@ def start_arrivals_by_mode(spark: SparkSession, landing: str, output: str, check
     suffice at any input size; parsing still runs in parallel over the files.
     """
     recs = arrival_records(watch_lines(spark, landing, files_per_batch))
-    return start_running_totals(by_mode(recs), output, checkpoint, trigger, state_partitions)
+    return start_running_totals(by_mode(recs), ["country"], output, checkpoint, trigger, state_partitions)
 
 
 def arrivals_by_mode_rows(spark: SparkSession, output: str) -> DataFrame:
