@@ -37,6 +37,11 @@ def id_key(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("string"), F.lit("null"))
 
 
+def text_key(id_col: str, text_col: str) -> Column:
+    """A hash of the row's id and text, for draws that tell rows without an id apart."""
+    return F.xxhash64(id_key(id_col), F.coalesce(F.col(text_col), F.lit("")))
+
+
 def whole_rows(docs: DataFrame) -> Column:
     """All columns of `docs` as one, `row`, for a task that hands rows on with columns of its own."""
     return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.common import BLANKS, id_key, stored
+from tally.llm.common import BLANKS, id_key, stored, whole_rows
 from tally.sources.tables import read_table
 
 #: Entries a bucket holds before it splits, and hash bits the directory can grow to.
@@ -62,8 +62,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal when they are the same after all blanks are deleted; null
     counts as empty. The longest original text stays (in characters), then the
-    smallest id. Returns the id column, keep_id, group_size, kept and
-    text_sha256. Rows that repeat an id keep one of them; a null id is the last
+    smallest id. Returns the id column, keep_id, group_size, kept, text_sha256
+    and n_chars (of the original text). Rows that repeat an id keep one of them; a null id is the last
     to stay. An empty table gives no rows.
 
     The directory has at most 2**max_depth slots whatever the input, so it can
@@ -76,20 +76,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     best = index.groupBy(*chain).agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("best"))
     return index.join(best, chain).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))
+        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"), "n_chars")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the rows whose text another row keeps; columns stay as they are.
 
     See exact_duplicates for which row stays. Rows that repeat both id and
-    text count as copies too.
+    text count as copies too, and so do texts without an id.
     """
     found = exact_duplicates(docs, id_col, text_col)
-    kept = found.where("kept").select(id_key(id_col).alias("_key"), F.col("text_sha256").alias("_digest"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), id_key(id_col).alias("_key"),
-                       F.sha2(without_blanks(F.col(text_col)), 256).alias("_digest"))
-    return rows.join(kept, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select("row.*")
+    key = ["_key", "_digest", "_chars"]
+    kept = found.where("kept").select(id_key(id_col).alias("_key"), F.col("text_sha256").alias("_digest"), F.col("n_chars").alias("_chars"))
+    rows = docs.select(whole_rows(docs), id_key(id_col).alias("_key"), F.sha2(without_blanks(F.col(text_col)), 256).alias("_digest"),
+                       F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("_chars"))
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.common import crc_fold, id_key, row_columns, row_texts, unit_interval, whole_rows
+from tally.llm.common import crc_fold, row_columns, row_texts, text_key, unit_interval, whole_rows
 from tally.llm.terms import gram_counts, inverse_frequencies, unit_vectors, weighted
 from tally.sources.tables import read_table
 
 DIMS = 2048
+MADE = ["lang_pred", "score", "rejected"]
 UNKNOWN = "und"
 #: Texts per language that its centroids are fitted on, centroids per language, and rounds of clustering.
 SAMPLE_PER_LANGUAGE = 1500
@@ -77,7 +78,7 @@ def fit_centroids(docs: DataFrame, learn: Column, idf: np.ndarray, id_col: str,
     sample is clustered in a task of its own.
     """
     known = docs.where(learn & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), id_key(id_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
+        F.col(lang_col).cast("string").alias("lang"), text_key(id_col, text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return [], np.zeros((0, DIMS), np.float32), np.zeros((0, 2))
@@ -100,9 +101,9 @@ def fit_centroids(docs: DataFrame, learn: Column, idf: np.ndarray, id_col: str,
             np.array([r["limits"] for r in found]).reshape(-1, 2))
 
 
-def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang") -> DataFrame:
-    """Add lang_pred, score and rejected to every row.
+def predicted_languages(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
+                        lang_col: str = "lang") -> DataFrame:
+    """Every row of `docs` as one column, `row`, with its lang_pred, score and rejected.
 
     Texts become normalised TF-IDF vectors of hashed three-byte sequences of
     their lower-cased words. Each language has several centroids, clustered
@@ -116,15 +117,13 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str
     than any sampled text of that language and of their length class, so texts
     in a language never learned go unless they are short. With nothing to
     learn from every row is `und`, and only those without letters are
-    rejected. Existing columns of these names are replaced; an empty table
-    stays empty.
+    rejected. Long texts count as a whole. An empty table gives no rows.
     """
     learn = F.lit(True) if learn is None else learn
     idf = inverse_frequencies(
         docs.where(learn & F.col(lang_col).isNotNull()).select(F.col(text_col).cast("binary")), language_counts, DIMS)
     names, centres, limits = fit_centroids(docs, learn, idf, id_col, text_col, lang_col)
     model = docs.sparkSession.sparkContext.broadcast((names, np.ascontiguousarray(centres.T), limits, idf))
-    made = ["lang_pred", "score", "rejected"]
     rows = docs.select(whole_rows(docs))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +143,20 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str
                 else:
                     found, score, rejected = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows), empty
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(found, pa.string()), pa.array(score), pa.array(rejected)], ["row", *made])
+                    [part.column("row"), pa.array(found, pa.string()), pa.array(score), pa.array(rejected)], ["row", *MADE])
 
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, rejected boolean"
-    return rows.mapInArrow(predict, schema).select(*row_columns(docs, made), *made)
+    return rows.mapInArrow(predict, schema)
+
+
+def identify_languages(docs: DataFrame, learn: Column | None = None, **columns: str) -> DataFrame:
+    """Add lang_pred, score and rejected to every row, in place of existing columns of these names; see predicted_languages."""
+    return predicted_languages(docs, learn, **columns).select(*row_columns(docs, MADE), *MADE)
+
+
+def drop_unknown_languages(docs: DataFrame, learn: Column | None = None, **columns: str) -> DataFrame:
+    """`docs` without the rows that predicted_languages rejects; columns stay as they are."""
+    return predicted_languages(docs, learn, **columns).where("NOT rejected").select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.common import id_key, stored, unit_interval
+from tally.llm.common import row_columns, stored, text_key, unit_interval, whole_rows
 from tally.sources.tables import read_table
 
-#: Tables of repetition rates up to this many sources are broadcast; longer ones are joined by a shuffle.
-BROADCAST_SOURCES = 10_000
-
 
 def poisson_steps(mean: Column) -> Column:
     """The cumulative Poisson distribution of `mean`: chances of at most 0, 1, 2, ... events.
@@ -53,27 +50,27 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str | None, float] | None
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, power: float = 0.5,
                 seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", numbered: bool = True) -> DataFrame:
     """Repeat each document a Poisson-distributed number of times, then shuffle everything.
 
     Each source then fills its target share of the output's bytes, and the
     output is about as large as the input. `weights` maps a source (None: rows
     without one) to its weight; sources left out get none. By default weights
     are proportional to source bytes ** `power`, which lifts small sources.
-    The number of copies follows from the seed and the id alone, so a rerun
-    or retried task gives the same rows. Returns the columns of `docs`, and
-    `copy` (from 1; an existing column of that name is replaced).
+    The number of copies follows from the seed, the id and the text alone, so a
+    rerun or retried task gives the same rows. Returns the columns of `docs`
+    and, if `numbered`, `copy` (from 1; an existing column of that name is
+    replaced).
 
-    Null and empty texts count as one byte. Repeated rows are repeated alike.
+    Null and empty texts count as one byte, and texts of any length as a whole.
+    Rows without an id are drawn by their texts. Repeated rows are repeated alike.
     An empty table, or weights that match no source, gives no rows.
     """
     rates = repetition_rates(docs, weights, power, text_col, source_col).select(
         "source", poisson_steps(F.col("rate")).alias("steps")).where("steps IS NOT NULL")
+    # As a stored table the rates have a known size, and Spark broadcasts them if they are small.
     rates = stored(rates, "repetition-rates")
-    rates = F.broadcast(rates) if rates.count() <= BROADCAST_SOURCES else rates
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("row"),
-        F.col(source_col).cast("string").alias("of"), id_key(id_col).alias("key"))
+    rows = docs.select(whole_rows(docs), F.col(source_col).cast("string").alias("of"), text_key(id_col, text_col).alias("key"))
     drawn = unit_interval(F.col("key"), F.lit(seed))
     copies = F.size(F.filter("steps", lambda step: step < F.col("drawn")))
     repeated = (
@@ -81,8 +78,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         .withColumn("copies", copies).where("copies > 0")
         .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
     place = F.xxhash64("key", "copy", F.lit(seed))
-    return (repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place")
-            .select("row.*", "copy"))
+    mixed = repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+    return mixed.select(*row_columns(docs, ["copy"]), "copy") if numbered else mixed.select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

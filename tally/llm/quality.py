@@ -44,7 +44,8 @@ def vote(vectors: np.ndarray, voters: np.ndarray, labels: np.ndarray, prior: flo
 def labelled_vectors(docs: DataFrame, labels: DataFrame, idf: np.ndarray, id_col: str, text_col: str,
                      label_col: str) -> tuple[np.ndarray, np.ndarray, float]:
     """(vectors, labels, mean label over all labelled rows): a hashed sample, equally many of either label if there are."""
-    known = labels.where(F.col(label_col).isNotNull()).select(id_key(id_col).alias("key"), F.col(label_col).cast("int").alias("label"))
+    # A label without an id belongs to no text.
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_key(id_col).alias("key"), F.col(label_col).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not sizes:
         return np.zeros((0, DIMS), np.float32), np.zeros(0), 0.5

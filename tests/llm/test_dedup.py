@@ -66,6 +66,12 @@ def test_repeated_rows_and_null_ids_keep_one_row(spark):
     assert sum(r.kept for r in near_duplicates(docs).collect()) == 2
 
 
+def test_the_longest_copy_stays_among_rows_that_share_an_id(spark):
+    docs = frame(spark, [(i, "a" + " " * n + "b") for i in (None, 4) for n in (1, 5, 3)]).where("doc_id IS NULL")
+    for parts in (1, 3):
+        assert [r.text for r in drop_exact_duplicates(docs.repartition(parts)).collect()] == ["a     b"]
+
+
 def test_near_duplicates_with_missing_or_shared_ids_keep_different_texts(spark):
     one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
     rows = [(None, one), (None, two), (None, two), (None, None), (7, three), (7, one + " end"), (7, "short")]

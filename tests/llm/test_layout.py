@@ -77,3 +77,10 @@ def test_search_finds_what_comparing_everything_finds(spark):
         assert found == [(rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:7], start=1)]
     assert len(got) == 70
     assert top_inner_products(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    rows = spark.createDataFrame([(None, "s", f"text {i}") for i in range(3000)], "doc_id long, source string, text string")
+    for seed in range(4):
+        mixed = mix_sources(rows, seed=seed)
+        assert 1700 < mixed.select("text").distinct().count() < 2100
