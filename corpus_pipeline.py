@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally.llm.bpe import VOCABULARY, encode_texts
 from tally.llm.common import stored
 from tally.llm.exact_dedup import drop_exact_duplicates
-from tally.llm.language_id import identify_languages
+from tally.llm.language_id import drop_unknown_languages
 from tally.llm.mixing import mix_sources
 from tally.llm.simhash import drop_near_duplicates
 from tally.sources.tables import read_table
@@ -22,7 +22,7 @@ from tally.sources.tables import read_table
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, or unlike any language seen in the corpus."""
-    return identify_languages(docs).where("NOT rejected").select(*[f"`{c}`" for c in docs.columns])
+    return drop_unknown_languages(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin documents so that a source's share follows the square root of its size."""
-    return mix_sources(docs).drop("copy")
+    return mix_sources(docs, numbered=False)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
