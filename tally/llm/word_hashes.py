@@ -9,6 +9,8 @@ SLICE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 SYMBOLS = np.random.default_rng(20).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
 _tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -34,13 +36,10 @@ def sums_between(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((before[ends] - before[starts]) * down[starts])
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    text = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1]) if len(words) else ends
+def hashes_within(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of text[start:end] for each pair, which come in order and don't overlap."""
     found, at = [np.empty(0, np.uint64)], 0
-    while at < len(words):
+    while at < starts.size:
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE)))
         part = np.frombuffer(text, np.uint8, ends[to - 1] - starts[at], starts[at])
         found.append(sums_between(SYMBOLS[part], starts[at:to] - starts[at], ends[at:to] - starts[at]))
@@ -48,6 +47,25 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.concatenate(found)
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word."""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    return hashes_within(b" ".join(words), np.concatenate([[0], ends[:-1] + 1]) if len(words) else ends, ends)
+
+
+def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of `texts`, each text closed by that of an empty word, and how many each text has."""
+    joined = b" ".join([b"", *texts, b""])
+    # Blanks are marked, and words start and end where the mark changes.
+    edges = np.flatnonzero(np.diff(BLANK[np.frombuffer(joined, np.uint8)].view(np.int8))) + 1
+    starts, ends = edges[::2], edges[1::2]
+    text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    words = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    found = np.full(starts.size + len(texts), word_hashes([b""])[0])
+    found[np.arange(starts.size) + np.repeat(np.arange(len(texts)), words)] = hashes_within(joined, starts, ends)
+    return found, words + 1
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every window of `width` consecutive words, given the words' hashes."""
     count = words.size - width + 1

@@ -14,6 +14,7 @@ from tally.llm.context_mixing import ORDERS, Contexts
 from tally.llm.language_id import document_languages, identify_languages
 from tally.llm.lm_scoring import context_totals, in_key_order, score_texts
 from tally.llm.quality import document_quality, score_quality
+from tally.llm.word_hashes import token_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, score string, token_ids string"
 
@@ -132,3 +133,10 @@ def test_encoding_matches_the_tokenizer_library(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
     assert encode_texts(frame(spark, []), path).collect() == []
+
+
+@pytest.mark.parametrize("texts", [[], [b""], [b"", b" one", b"two  ", b"\t\n"], [b"a\x0bb\x0cc\rd", b"\xc2\xa0 \x1c"]])
+def test_tokens_are_hashed_like_words(texts):
+    words = [[*text.split(), b""] for text in texts]
+    hashes, sizes = token_hashes(texts)
+    assert hashes.tolist() == word_hashes([w for own in words for w in own]).tolist() and sizes.tolist() == [len(w) for w in words]
