@@ -143,6 +143,12 @@ def duplicate_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed plays of every file that doesn't repeat an earlier one line for line."""
+    copies = duplicate_play_files(spark, data_dir).select("file_name")
+    return well_formed(records(spark, data_dir)).join(copies, "file_name", "left_anti")
+
+
 def listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct listeners and plays per song."""
     return records(spark, data_dir).groupBy(*SONG).agg(

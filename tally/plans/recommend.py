@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from tally.operators.aggregate import rank_within
 from tally.plans.plays import SONG, WELL_FORMED_PLAYS_SQL, records, well_formed
 from tally.session import run_dir
+from tally.sinks.tables import saved
 
 #: Songs of one listener that are paired in one go; a longer list is cut into pieces of about this size.
 PIECE = 256
 
 
-def saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered_songs(listens: DataFrame) -> DataFrame:
     """Every song with a number; numbers rise with song_title, then artist_name, in byte order."""
     songs = listens.select(*SONG).distinct().repartitionByRange(*SONG).sortWithinPartitions(*SONG)

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to `path` and read it back, so that nothing before it runs again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, name: str, location: str, codec: str = "none",
                   sort_key: str | None = None) -> int:
     """Drop table `name`, then store `df` as it, uncompressed unless `codec` says otherwise.

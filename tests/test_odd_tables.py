@@ -12,6 +12,11 @@ from tally.plans import cells as C
 from tally.plans import plays as P
 from tally.plans import queues as Q
 from tally.plans import wide as W
+from tally.plans.catalog import song_catalog
+from tally.plans.history import wide_row_history
+from tally.plans.implausible import implausible_arrivals
+from tally.plans.retention import listener_retention
+from tally.streaming.overdue import overdue_items
 from tests.conftest import data_root
 
 KEYED = [
@@ -43,6 +48,8 @@ KEYED = [
     (W.arrival_cells, ["row_key", "family", "qualifier"]), (W.encode_arrival_cells, ["row_key", "family", "qualifier"]),
     (C.wide_rows_from_cells, ["table_name", "row_key"]), (C.unknown_qualifiers, ["table_name", "family", "qualifier"]),
     (C.cell_write_conflicts, ["table_name", "row_key", "family", "qualifier"]),
+    (implausible_arrivals, ["line_id"]), (listener_retention, ["first_day", "day"]), (song_catalog, ["artist_id", "song_title"]),
+    (wide_row_history, ["table_name", "row_key", "valid_from"]), (overdue_items, ["seq"]),
 ]
 
 
