@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from tally.session import run_dir
 
 #: Every character that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
+#: Spark allows a table this many buckets.
+MAX_BUCKETS = 100_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,6 +26,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(df: DataFrame, column: str, pieces: int, purpose: str) -> DataFrame:
+    """Store `df` in up to `pieces` buckets by `column`; grouping the result by it reads files and shuffles nothing.
+
+    The files lie below the shared folder and stay readable without the
+    catalog entry that Spark needs to write them.
+    """
+    spark, name, pieces = df.sparkSession, f"{purpose}_{uuid.uuid4().hex}", min(pieces, MAX_BUCKETS)
+    writer = df.repartition(pieces, column).write.bucketBy(pieces, column).option("compression", "zstd")
+    writer.option("path", run_dir(spark, purpose)).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return found
+
+
 def parts(spark: SparkSession) -> int:
     """How many pieces the session deals data into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
