@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes hashed at a time, so that a long text needs a few arrays of this length and of its word count.
 SLICE = 1 << 20
@@ -36,7 +37,7 @@ def sums_between(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((before[ends] - before[starts]) * down[starts])
 
 
-def hashes_within(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashes_within(text: bytes | pa.Buffer, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of text[start:end] for each pair, which come in order and don't overlap."""
     found, at = [np.empty(0, np.uint64)], 0
     while at < starts.size:
@@ -53,6 +54,14 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return hashes_within(b" ".join(words), np.concatenate([[0], ends[:-1] + 1]) if len(words) else ends, ends)
 
 
+def column_hashes(words: pa.ChunkedArray) -> np.ndarray:
+    """word_hashes of a column of bytes without nulls, read where they lie."""
+    words = pa.concat_arrays([pa.array([], pa.large_binary()), *words.cast(pa.large_binary()).chunks])
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offset:words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int64)
+    return hashes_within(data or b"", ends[:-1], ends[1:])
+
+
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of `texts`, each text closed by that of an empty word, and how many each text has."""
     joined = b" ".join([b"", *texts, b""])

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from tally.llm.context_mixing import ORDERS, Contexts
 from tally.llm.language_id import document_languages, identify_languages
 from tally.llm.lm_scoring import context_totals, in_key_order, score_texts
 from tally.llm.quality import document_quality, score_quality
-from tally.llm.word_hashes import token_hashes, word_hashes
+from tally.llm.word_hashes import column_hashes, token_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, score string, token_ids string"
 
@@ -56,6 +57,15 @@ def test_long_texts_in_languages_never_learned_are_rejected(spark, sf_mid):
     assert [r.rejected for r in got] == [False] * len(clean) + [True] * len(foreign)
 
 
+def test_a_column_of_words_has_the_hashes_of_its_words():
+    words = [b"", b"the", "été".encode(), b"", b"x" * 3_000_000, b"the", b"of"]
+    for chunks in ([words], [words[:2], [], words[2:]]):
+        column = pa.chunked_array([pa.array(c, pa.binary()) for c in chunks])
+        assert list(column_hashes(column)) == list(word_hashes(words))
+        assert list(column_hashes(column.slice(1, 4))) == list(word_hashes(words[1:5]))
+    assert column_hashes(pa.chunked_array([], pa.binary())).size == 0
+
+
 def test_quality_of_held_out_labels(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
     rows = document_quality(spark, sf_mid).where("held_out").join(labels, "doc_id").collect()
