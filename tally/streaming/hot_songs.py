@@ -1,15 +1,17 @@
-"""The most played songs of each micro-batch of newly landed play files.
+"""The most played songs of each newly landed play file.
 
-Counts are per batch and never carry over, so they are computed inside
+Counts are per file and never carry over, so they are computed inside
 foreachBatch with ordinary batch operators (a streaming aggregation would be
-cumulative). Each batch's rows go to `<output>/batch_id=<id>`, replaced if the
-batch is replayed after a failure, so the output holds every batch once.
+cumulative). The rows of the files that Spark reads together go to
+`<output>/batch_id=<id>`, replaced if they are read again after a failure, so
+the output holds every file once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.plays import SONG, hot_songs_of, play_records, song_line
 from tally.sinks.tables import hadoop_fs
-from tally.streaming.files import start_with_partitions, watch_lines, with_trigger
+from tally.streaming.files import BATCH_BYTES, start_with_partitions, watch_lines, with_trigger
 
 ELLIPSIS = "..."
 STORED = "file_name string, pos int, song_title string, artist_name string, plays long, text string"
@@ -44,35 +46,32 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
                     batch_partitions: int | None = None) -> StreamingQuery:
     """Start the stream; each batch stores its top k (+1 marker row) and prints its top k.
 
-    Raising `files_per_batch` keeps up with faster landing: rows stay ranked
-    per file, and at most k + 1 rows per file reach the driver for printing.
-
-    With `by_file` the rows are ranked per landed file, otherwise per batch,
-    whatever files the trigger interval collected. A batch of a few files
-    needs only a few shuffle partitions; by default 4 per file when the batch
-    size is fixed, else the session's setting.
+    With `by_file` every landed file is ranked, stored and printed on its own,
+    in order of landing, however many files are read together; at most k + 1
+    rows per file reach the driver. Where files land faster than one a trigger,
+    or many wait, let `files_per_batch` be None: then BATCH_BYTES of files are
+    read together. Without `by_file`, rows are ranked over whatever files the
+    trigger interval collected. A batch of a few files needs only a few shuffle
+    partitions; by default 4 per file when the batch size is fixed, else the
+    session's setting.
     """
     if batch_partitions is None and files_per_batch:
         batch_partitions = 4 * files_per_batch
-    group = "file_name" if by_file else "batch_id"
+    group = F.struct("landed_at", "file_name") if by_file else F.struct(F.lit(None).cast("string").alias("file_name"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = play_records(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        ranked = hot_songs_of(recs, group, k + 1).withColumn("text", song_line(*[F.col(c) for c in SONG], F.col("plays")))
+        recs = play_records(batch).withColumn("_from", group)
+        ranked = hot_songs_of(recs, "_from", k + 1).withColumn("text", song_line(*[F.col(c) for c in SONG], F.col("plays")))
         if printer is not None:
             ranked = ranked.persist()
-        ranked.drop("batch_id").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        ranked.select("_from.file_name", "pos", *SONG, "plays", "text").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         if printer is not None:
-            if by_file:
-                rows = ranked.orderBy("file_name", "pos").collect()
-                for name in sorted({r.file_name for r in rows}):
-                    printer(batch_id, console_lines([r for r in rows if r.file_name == name], k))
-            else:
-                printer(batch_id, console_lines(ranked.orderBy("pos").limit(k + 1).collect(), k))
+            for _, rows in groupby(ranked.orderBy("_from", "pos").toLocalIterator(), key=lambda r: r["_from"]):
+                printer(batch_id, console_lines(list(rows), k))
             ranked.unpersist()
 
     writer = (
-        watch_lines(spark, landing, files_per_batch)
+        watch_lines(spark, landing, files_per_batch, max_bytes_per_trigger=BATCH_BYTES if by_file else None)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
     )

@@ -116,3 +116,16 @@ def test_drain_compares_only_touched_blocks(spark, scratch):
     assert sorted(p for p in os.listdir(f"{scratch}/t") if p.startswith("seq_block=")) == [
         f"seq_block={b}" for b in range(5)
     ]
+
+
+def test_waiting_files_are_read_together_but_ranked_and_printed_one_by_one(spark, scratch):
+    # By name, the file that landed first comes last.
+    for i, name in enumerate(["z.txt", *[f"{n}.txt" for n in range(40)]]):
+        drop_file(f"{scratch}/land", name, SECOND if i else FIRST, 1_700_000_000 + i)
+    printed = []
+    q = H.start_hot_songs(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck", k=2, trigger=AVAILABLE_NOW, files_per_batch=None,
+                          printer=lambda bid, lines: printed.append((bid, lines)))
+    q.awaitTermination()
+    assert printed == [(0, ["Tide, Mara: 3 streaming right now!", "Ember, Olo: 1 streaming right now!", "..."]),
+                       *[(0, ["Ember, Olo: 1 streaming right now!"])] * 40]
+    assert H.hot_songs_rows(spark, f"{scratch}/out", k=2).groupBy("file_name").count().count() == 41
