@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.plans.arrivals import MODES, arrival_records, by_mode
 from tally.plans.plays import SONG, play_records
 from tally.sinks.batches import read_batches, write_batch
-from tally.streaming.files import start_with_partitions, watch_lines, with_trigger
+from tally.streaming.files import BATCH_BYTES, start_with_partitions, watch_lines, with_trigger
 
 
 def newest_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,9 +49,10 @@ def start_running_song_counts(spark: SparkSession, landing: str, output: str, ch
     """Plays per song over every file seen so far; a file landing twice counts twice.
 
     Songs are many, so the state keeps the session's shuffle partitioning
-    unless `state_partitions` says otherwise.
+    unless `state_partitions` says otherwise. A batch takes BATCH_BYTES of the
+    files that wait, or `files_per_batch` files.
     """
-    recs = play_records(watch_lines(spark, landing, files_per_batch))
+    recs = play_records(watch_lines(spark, landing, files_per_batch, max_bytes_per_trigger=BATCH_BYTES))
     totals = recs.groupBy(*SONG).agg(F.count(F.lit(1)).alias("plays"))
     return start_running_totals(totals, SONG, output, checkpoint, trigger, state_partitions)
 

@@ -129,3 +129,12 @@ def test_waiting_files_are_read_together_but_ranked_and_printed_one_by_one(spark
     assert printed == [(0, ["Tide, Mara: 3 streaming right now!", "Ember, Olo: 1 streaming right now!", "..."]),
                        *[(0, ["Ember, Olo: 1 streaming right now!"])] * 40]
     assert H.hot_songs_rows(spark, f"{scratch}/out", k=2).groupBy("file_name").count().count() == 41
+
+
+def test_running_counts_take_waiting_files_together_within_a_limit(spark, scratch, monkeypatch):
+    for i in range(6):
+        drop_file(f"{scratch}/land", f"{i}.txt", SECOND, 1_700_000_000 + i)
+    monkeypatch.setattr(R, "BATCH_BYTES", 3 * len(SECOND[0]) + 3)
+    R.start_running_song_counts(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck", trigger=AVAILABLE_NOW).awaitTermination()
+    assert [tuple(r) for r in R.running_song_counts_rows(spark, f"{scratch}/out").collect()] == [("Ember", "Olo", 6)]
+    assert sorted(os.listdir(f"{scratch}/ck/commits"))[-2:] == ["0", "1"]
