@@ -138,3 +138,18 @@ def test_running_counts_take_waiting_files_together_within_a_limit(spark, scratc
     R.start_running_song_counts(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck", trigger=AVAILABLE_NOW).awaitTermination()
     assert [tuple(r) for r in R.running_song_counts_rows(spark, f"{scratch}/out").collect()] == [("Ember", "Olo", 6)]
     assert sorted(os.listdir(f"{scratch}/ck/commits"))[-2:] == ["0", "1"]
+
+
+def test_arrival_totals_are_published_after_every_file_of_a_batch(spark, scratch):
+    # Made-up arrival files; the first two are read together, the third by a later run.
+    line = '"N",{},"S1","{}",2001,"May",{}'.format
+    for day, files in enumerate([{"b.csv": [line("Avalon", "Air", 10), line("", "Sea", 1)], "a.csv": [line("Avalon", "Air", 5), line("Avalon", "Rail", 9)]},
+                                 {"c.csv": [line("Avalon", "Land", 7), line("", "Sea", "x")]}]):
+        for i, (name, lines) in enumerate(files.items()):
+            drop_file(f"{scratch}/land", name, lines, 1_700_000_000 + 100 * day + i)
+        R.start_arrivals_by_mode(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck", trigger=AVAILABLE_NOW).awaitTermination()
+    published = R.read_batches(spark, f"{scratch}/out", R.FILE_TOTALS).select("batch_id", "file_name", "country", "land", "sea", "air")
+    assert sorted(map(tuple, published.collect()), key=str) == [
+        (0, "a.csv", "Avalon", 0, 0, 15), (0, "b.csv", "Avalon", 0, 0, 10), (0, "b.csv", None, 0, 1, 0),
+        (1, "c.csv", "Avalon", 7, 0, 15), (1, "c.csv", None, 0, 1, 0)]
+    assert sorted(map(tuple, R.arrivals_by_mode_rows(spark, f"{scratch}/out").collect()), key=str) == [("Avalon", 7, 0, 15, 0), (None, 0, 1, 0, 0)]
