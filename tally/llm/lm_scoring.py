@@ -18,8 +18,6 @@ from tally.sources.tables import read_table
 
 #: Bytes of text that one task holds at a time, about, so that its memory doesn't depend on the corpus.
 CELL_BYTES = 12 << 20
-#: The mixing weights, a few hundred numbers, are fitted on about this many distinct words at most, drawn by their hash.
-FITTED_WORDS = 300_000
 LN_10 = np.log(10)
 
 #: What a place sends to have its keys summed up.
@@ -44,7 +42,7 @@ def by_piece(place: int, keys: np.ndarray, counts: np.ndarray, pieces: int) -> p
                      "counts": pa.array(map(packed, np.split(counts, first[1:])), pa.binary())})
 
 
-def summed(asked: DataFrame, totals: Callable[[np.ndarray, np.ndarray], np.ndarray], purpose: str) -> DataFrame:
+def summed(asked: DataFrame, totals: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Give every place the totals of its own keys, made from the sorted keys of all places and their summed counts."""
     def add_up(table: pa.Table) -> pa.Table:
         asked = [np.cumsum(unpacked(k.as_py(), np.uint64)) for k in table.column("keys")]
@@ -54,7 +52,7 @@ def summed(asked: DataFrame, totals: Callable[[np.ndarray, np.ndarray], np.ndarr
         return pa.table({"piece": table.column("piece"), "place": table.column("place"),
                          "totals": pa.array((packed(found[at[end - a.size:end]]) for a, end in zip(asked, ends)), pa.binary())})
 
-    return stored(asked.groupBy("piece").applyInArrow(add_up, "piece int, place int, totals binary"), purpose)
+    return asked.groupBy("piece").applyInArrow(add_up, "piece int, place int, totals binary")
 
 
 def context_totals(words: DataFrame, pieces: int) -> DataFrame:
@@ -69,7 +67,7 @@ def context_totals(words: DataFrame, pieces: int) -> DataFrame:
         found = Contexts(table.column("word").to_pylist())
         return by_piece(table.column("place")[0].as_py(), found.keys, found.occurrences(table.column("n").to_numpy()), pieces)
 
-    return summed(words.groupBy("place").applyInArrow(ask, ASKED), path_totals, "context-totals")
+    return summed(words.groupBy("place").applyInArrow(ask, ASKED), path_totals)
 
 
 def lowered(texts: pa.ChunkedArray) -> list[bytes]:
@@ -89,7 +87,7 @@ def pair_totals(rows: DataFrame, pieces: int) -> DataFrame:
         keys, at = np.unique(pair_keys(tokens), return_inverse=True)
         return by_piece(table.column("cell")[0].as_py(), keys, np.bincount(at[learn], minlength=keys.size), pieces)
 
-    return summed(rows.groupBy("cell").applyInArrow(ask, ASKED), lambda keys, counts: counts, "pair-totals")
+    return stored(summed(rows.groupBy("cell").applyInArrow(ask, ASKED), lambda keys, counts: counts), "pair-totals")
 
 
 def mixed_online(chances: np.ndarray) -> np.ndarray:
@@ -119,10 +117,7 @@ def in_key_order(totals: pa.Table) -> np.ndarray:
 
 
 def fit_weights(words: DataFrame, totals: DataFrame) -> np.ndarray | None:
-    """The mixing weights, refined online over the learned words of each place and averaged; None without any.
-
-    A few places are enough, as words are dealt to places by their hash.
-    """
+    """The mixing weights, refined online over the learned words of each place and averaged; None without any."""
     def refine(table: pa.Table, totals: pa.Table) -> pa.Table:
         mixer, found, n = Mixer(), Contexts(table.column("word").to_pylist()), table.column("n").to_numpy()
         mixer.learn(found, in_key_order(totals), n)
@@ -175,14 +170,13 @@ def score_texts(docs: DataFrame, learn: Column | None = None, id_col: str = "doc
                          "word": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
 
     needed = rows.groupBy("cell").applyInArrow(count, "cell int, word binary, n long")
-    words = stored(needed.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("cell").alias("cells")).withColumn(
-        "place", F.pmod(F.xxhash64("word"), F.lit(places)).cast("int")), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("distinct"),
-                      F.count(F.lit(1)).alias("words")).first()
+    # Words and the totals of their contexts lie in buckets by place, so fitting and pricing both read them without a shuffle.
+    words = dealt(needed.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("cell").alias("cells")).withColumn(
+        "place", F.pmod(F.xxhash64("word"), F.lit(places)).cast("int")), "place", places, "word_counts")
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     tokens, base = np.int64(total["n"]), np.log10(total["n"] + total["distinct"] + 1)
-    totals = context_totals(words.select("place", "word", "n"), 2 * places)
-    drawn = F.col("place") < max(1, places * FITTED_WORDS // max(total["words"], FITTED_WORDS))
-    weights = fit_weights(words.where(drawn).select("place", "word", "n"), totals.where(drawn))
+    totals = dealt(context_totals(words.select("place", "word", "n"), 2 * places), "place", places, "context_totals")
+    weights = fit_weights(words.select("place", "word", "n"), totals)
 
     def price(table: pa.Table, totals: pa.Table) -> pa.Table:
         costs = Mixer(weights).log10_chances(Contexts(table.column("word").to_pylist()), in_key_order(totals))

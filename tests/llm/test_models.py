@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tally.llm.bpe import VOCABULARY, encode_texts
 from tally.llm.context_mixing import ORDERS, Contexts
 from tally.llm.language_id import document_languages, identify_languages
+from tally.llm import lm_scoring
 from tally.llm.lm_scoring import context_totals, in_key_order, score_texts
 from tally.llm.quality import document_quality, score_quality
 from tally.llm.word_hashes import column_hashes, token_hashes, word_hashes
@@ -150,3 +151,16 @@ def test_tokens_are_hashed_like_words(texts):
     words = [[*text.split(), b""] for text in texts]
     hashes, sizes = token_hashes(texts)
     assert hashes.tolist() == word_hashes([w for own in words for w in own]).tolist() and sizes.tolist() == [len(w) for w in words]
+
+
+def test_mixing_weights_are_fitted_on_every_word(spark, monkeypatch):
+    fitted, fit = [], lm_scoring.fit_weights
+
+    def counted(words, totals):
+        fitted.append(words.count())
+        return fit(words, totals)
+
+    monkeypatch.setattr(lm_scoring, "fit_weights", counted)
+    docs = spark.range(400).selectExpr("id AS doc_id", "array_join(transform(sequence(id * 1000, id * 1000 + 999), x -> string(x)), ' ') AS text")
+    assert score_texts(docs).where("score < 0").count() == 400
+    assert fitted == [400_001]
