@@ -47,8 +47,9 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
     """Start the stream; each batch stores its top k (+1 marker row) and prints its top k.
 
     With `by_file` every landed file is ranked, stored and printed on its own,
-    in order of landing, however many files are read together; at most k + 1
-    rows per file reach the driver. Where files land faster than one a trigger,
+    in order of landing, however many files are read together. What is printed
+    is read from the stored rows, so at most k + 1 rows per file reach the
+    driver. Where files land faster than one a trigger,
     or many wait, let `files_per_batch` be None: then BATCH_BYTES of files are
     read together. Without `by_file`, rows are ranked over whatever files the
     trigger interval collected. A batch of a few files needs only a few shuffle
@@ -57,18 +58,18 @@ def start_hot_songs(spark: SparkSession, landing: str, output: str, checkpoint:
     """
     if batch_partitions is None and files_per_batch:
         batch_partitions = 4 * files_per_batch
-    group = F.struct("landed_at", "file_name") if by_file else F.struct(F.lit(None).cast("string").alias("file_name"))
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("landed_at", "timestamp"), ("file_name", "string"))]
+    group = F.struct("landed_at", "file_name") if by_file else F.struct(*nothing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         recs = play_records(batch).withColumn("_from", group)
         ranked = hot_songs_of(recs, "_from", k + 1).withColumn("text", song_line(*[F.col(c) for c in SONG], F.col("plays")))
+        stored = f"{output}/batch_id={batch_id}"
+        ranked.select("_from.*", "pos", *SONG, "plays", "text").write.mode("overwrite").parquet(stored)
         if printer is not None:
-            ranked = ranked.persist()
-        ranked.select("_from.file_name", "pos", *SONG, "plays", "text").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        if printer is not None:
-            for _, rows in groupby(ranked.orderBy("_from", "pos").toLocalIterator(), key=lambda r: r["_from"]):
+            lines = spark.read.schema(f"landed_at timestamp, {STORED}").parquet(stored).orderBy("landed_at", "file_name", "pos")
+            for _, rows in groupby(lines.toLocalIterator(), key=lambda r: (r.landed_at, r.file_name)):
                 printer(batch_id, console_lines(list(rows), k))
-            ranked.unpersist()
 
     writer = (
         watch_lines(spark, landing, files_per_batch, max_bytes_per_trigger=BATCH_BYTES if by_file else None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tally.streaming import drain as D
 from tally.streaming import hot_songs as H
 from tally.streaming import running as R
-from tally.streaming.files import AVAILABLE_NOW
+from tally.streaming.files import AVAILABLE_NOW, LOOKUP_TASKS
 
 
 def drop_file(root, name, lines, mtime):
@@ -153,3 +153,13 @@ def test_arrival_totals_are_published_after_every_file_of_a_batch(spark, scratch
         (0, "a.csv", "Avalon", 0, 0, 15), (0, "b.csv", "Avalon", 0, 0, 10), (0, "b.csv", None, 0, 1, 0),
         (1, "c.csv", "Avalon", 7, 0, 15), (1, "c.csv", None, 0, 1, 0)]
     assert sorted(map(tuple, R.arrivals_by_mode_rows(spark, f"{scratch}/out").collect()), key=str) == [("Avalon", 7, 0, 15, 0), (None, 0, 1, 0, 0)]
+
+
+def test_many_waiting_files_do_not_take_a_task_each(spark, scratch):
+    for i in range(LOOKUP_TASKS + 20):
+        drop_file(f"{scratch}/land", f"{i}.txt", SECOND, 1_700_000_000 + i)
+    q = H.start_hot_songs(spark, f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck", trigger=AVAILABLE_NOW, files_per_batch=None, printer=None)
+    q.awaitTermination()
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(stage) for job in seen.getJobIdsForGroup(str(q.runId)) for stage in seen.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= LOOKUP_TASKS
