@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.plans.arrivals import ARRIVAL_RECORDS_SQL
-from tally.plans.wide import FAMILIES, arrival_cells, arrival_cells_sql
+from tally.plans.arrivals import ARRIVAL_RECORDS_SQL, arrival_lines
+from tally.plans.wide import FAMILIES, arrival_cells_sql, flat_rows, to_cells
 from tally.session import run_dir
 from tally.sinks.tables import bucket_count, read_latest_buckets, write_next_buckets, versions
 from tally.sources.tables import read_table
@@ -91,20 +91,33 @@ def apply_cell_puts(spark: SparkSession, data_dir: str, state_root: str | None =
     return current_cells(spark, state_root)
 
 
+def written_qualifiers(put_rows: DataFrame) -> DataFrame:
+    """For every row key, which of the declared cells have writes: a boolean column `<family>.<qualifier>` each."""
+    return put_rows.groupBy("row_key").agg(*[
+        F.bool_or((F.col("family") == family) & (F.col("qualifier") == q)).alias(f"{family}.{q}")
+        for family, qualifiers in FAMILIES.items() for q in qualifiers
+    ])
+
+
 def arrival_cells_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded arrivals with all cell writes to their table applied: one row per cell that has a value.
 
-    Any write is newer than the load. A loaded value has neither written_at nor put_id.
+    Any write is newer than the load. A loaded value has neither written_at nor
+    put_id. Loaded rows meet the writes before they are taken apart into cells,
+    so that only writes are grouped by cell.
     """
     cell = CELL[1:]
-    loaded = arrival_cells(spark, data_dir).where(F.col("value").isNotNull()).select(
-        *cell, F.encode("value", "UTF-8").alias("value"), F.lit(False).alias("written"),
+    written = puts(spark, data_dir).where(F.col("table_name") == "arrivals")
+    rows = flat_rows(arrival_lines(spark, data_dir)).join(written_qualifiers(written), "row_key", "left")
+    untouched = [
+        F.when(~F.coalesce(F.col(f"`{family}.{q}`"), F.lit(False)), F.col(q)).alias(q)
+        for family, qualifiers in FAMILIES.items() for q in qualifiers
+    ]
+    loaded = to_cells(rows.select("row_key", *untouched)).select(
+        *cell, F.encode("value", "UTF-8").alias("value"),
         F.lit(None).cast("timestamp").alias("written_at"), F.lit(None).cast("long").alias("put_id"),
     )
-    written = puts(spark, data_dir).where(F.col("table_name") == "arrivals").withColumn("written", F.lit(True))
-    both = loaded.unionByName(written.select(*loaded.columns))
-    newest = both.groupBy(*cell).agg(F.max(F.struct("written", "written_at", "put_id", "value")).alias("_w"))
-    return newest.where(F.col("_w.value").isNotNull()).select(*cell, "_w.value", "_w.written_at", "_w.put_id")
+    return loaded.unionByName(winners(written).select(*loaded.columns)).where(F.col("value").isNotNull())
 
 
 def known_pair():

@@ -96,3 +96,24 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     want["r1"] = b"one"
     assert {k: bytes(v) for k, v in got.items()} == want
     assert C.upsert_cells(spark, root, second_df.limit(0)) == 2
+
+
+def test_current_cells_group_writes_only(spark, scratch):
+    # Made-up arrivals and cell writes: a new value, a delete, an undeclared qualifier, a new row and another table.
+    lines = [(1, "f", 1, '"N","Avalon","S1","Air",2001,"May",10'), (2, "f", 2, '"W","Eld",,"Sea",2002,"June",3')]
+    spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string").write.parquet(f"{scratch}/arrival_lines.parquet")
+    writes = [(1, "arrivals", "row_1", "origin", "country", "Old", 2), (2, "arrivals", "row_1", "origin", "country", "New", 2),
+              (3, "arrivals", "row_1", "entry", "state", "Gone", 1), (4, "arrivals", "row_1", "entry", "state", None, 5),
+              (5, "arrivals", "row_2", "entry", "note", "", 1), (6, "arrivals", "row_9", "entry", "count", "7", 1),
+              (7, "other", "row_2", "origin", "country", "No", 9), (8, "arrivals", "row_2", "entry", "country", "Odd", 1)]
+    spark.createDataFrame(writes, "put_id long, table_name string, row_key string, family string, qualifier string, value string, at long").select(
+        "put_id", *C.CELL, F.encode("value", "UTF-8").alias("value"), F.timestamp_seconds("at").alias("written_at")).write.parquet(f"{scratch}/cell_puts.parquet")
+    current = C.arrival_cells_current(spark, scratch)
+    found = {(r.row_key, r.family, r.qualifier): (bytes(r.value).decode(), r.put_id) for r in current.collect()}
+    assert found == {
+        ("row_1", "origin", "continent"): ("N", None), ("row_1", "origin", "country"): ("New", 2), ("row_1", "entry", "wayin"): ("Air", None),
+        ("row_1", "entry", "year"): ("2001", None), ("row_1", "entry", "month"): ("May", None), ("row_1", "entry", "count"): ("10", None),
+        ("row_2", "origin", "continent"): ("W", None), ("row_2", "origin", "country"): ("Eld", None), ("row_2", "entry", "wayin"): ("Sea", None),
+        ("row_2", "entry", "year"): ("2002", None), ("row_2", "entry", "month"): ("June", None), ("row_2", "entry", "count"): ("3", None),
+        ("row_2", "entry", "note"): ("", 5), ("row_9", "entry", "count"): ("7", 6), ("row_2", "entry", "country"): ("Odd", 8)}
+    assert "Aggregate" not in current._jdf.queryExecution().optimizedPlan().toString().partition("Union")[0]
