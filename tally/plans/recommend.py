@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +25,26 @@ def numbered_songs(listens: DataFrame) -> DataFrame:
 def shared_listeners(listens: DataFrame) -> DataFrame:
     """(a, b, shared) for songs a < b with listeners in common, from distinct (user_id, song) rows.
 
-    Pairs are made once per listener. Every two pieces of a long list meet in a
-    group of their own, so no task makes all pairs of a heavy listener, and each
-    task adds its pairs up before they are shuffled.
+    Songs are dealt into parts. Every two parts meet in a group of their own,
+    with the lists of all listeners who know both. So each pair of songs is
+    counted in one task, and only lists are shuffled, never pairs. No task makes
+    all pairs of a heavy listener.
     """
     tasks = int(listens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = listens.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"))
-    cut = listens.join(pieces, "user_id").withColumn("piece", F.pmod(F.xxhash64("song"), "pieces"))
-    met = cut.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).select(
-        "user_id", F.least("piece", "with").alias("one"), F.greatest("piece", "with").alias("other"), "piece", "song")
+    longest = listens.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    parts = max(ceil(2 * sqrt(tasks)), ceil(longest / PIECE))
+    cut = listens.groupBy("user_id", F.pmod(F.xxhash64("song"), F.lit(parts)).cast("int").alias("part")).agg(F.collect_list("song").alias("songs"))
+    known = cut.groupBy("user_id").agg(F.collect_list("part").alias("parts"), F.sum(F.size("songs")).alias("heard")).where("heard > 1")
+    met = cut.join(known.drop("heard"), "user_id").select("user_id", "part", "songs", F.explode("parts").alias("with"))
     # A fixed number of tasks: the lists are small, what they expand to isn't.
-    lists = met.repartition(tasks, "user_id", "one", "other").groupBy("user_id", "one", "other").agg(
-        *[F.collect_list(F.when(F.col("piece") == F.col(side), F.col("song"))).alias(f"{side}_songs") for side in ("one", "other")])
+    lists = met.select("user_id", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "part", "songs").repartition(
+        tasks, "one", "other").groupBy("one", "other", "user_id").agg(
+        *[F.max(F.when(F.col("part") == F.col(side), F.col("songs"))).alias(f"{side}_songs") for side in ("one", "other")])
     pairs = lists.select("one", "other", "other_songs", F.explode("one_songs").alias("x")).select(
         "one", "other", "x", F.explode("other_songs").alias("y")).where("one < other OR x < y")
-    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    # Grouped by parts too, so that the rows stay where they are.
+    return pairs.groupBy("one", "other", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared")).drop("one", "other")
 
 
 def related_songs(shared: DataFrame, k: int) -> DataFrame:
@@ -67,11 +74,15 @@ def recommend_songs(spark: SparkSession, data_dir: str, target: str | None = Non
     names = named(named(related, songs, "a", SONG), songs, "b", ["related_title", "related_artist"])
     names.select(*SONG, "pos", "related_title", "related_artist", "shared").write.parquet(f"{target}/related")
 
-    # One row per song, so that a song heard by most listeners meets one row only.
+    # One row per song, so that a song heard by most listeners meets one row only. Whole lists go to the
+    # listener's task, each with the song itself, without a number, to mark it as heard. A song that has
+    # no related ones is related to none.
     lists = related.groupBy(F.col("a").alias("song")).agg(F.collect_list(F.struct("b", "shared")).alias("related"))
-    offers = listens.join(lists, "song").select("user_id", F.inline("related")).groupBy("user_id", F.col("b").alias("song")).agg(
-        F.sum("shared").alias("score"))
-    best = rank_within(offers.join(listens, ["user_id", "song"], "left_anti"), ["user_id"], [F.desc("score"), F.asc("song")], k)
+    marked = lists.select("song", F.array_append("related", F.struct(F.col("song").alias("b"), F.lit(None).cast("long").alias("shared"))).alias("related"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    offers = listens.join(marked, "song").select("user_id", "related").repartition(tasks, "user_id").select("user_id", F.inline("related"))
+    scores = offers.groupBy("user_id", F.col("b").alias("song")).agg(F.sum("shared").alias("score"), F.bool_or(F.col("shared").isNull()).alias("heard"))
+    best = rank_within(scores.where("NOT heard").drop("heard"), ["user_id"], [F.desc("score"), F.asc("song")], k)
     return best.join(songs, "song").select("user_id", F.col("pos").cast("int"), *SONG, "score")
 
 

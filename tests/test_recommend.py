@@ -23,3 +23,12 @@ def test_related_songs_are_stored(spark, scratch):
     assert sorted(tuple(r) for r in found) == [(1, 1, "Ash", "Olo", 2), (3, 1, "Ember", "Olo", 2), (3, 2, "Ash", "Olo", 1)]
     related = spark.read.parquet(f"{scratch}/out/related").where("song_title = 'Tide'").orderBy("pos").collect()
     assert [tuple(r) for r in related] == [("Tide", "Mara", 1, "Ember", "Olo", 2), ("Tide", "Mara", 2, "Ash", "Olo", 1)]
+
+
+def test_pairs_of_songs_are_counted_where_they_are_made(spark):
+    # Made-up listens: 1 and 2 share songs 10 and 11, 3 knows one song only.
+    listens = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 11), (2, 10), (3, 12)], "user_id long, song long")
+    shared = recommend.shared_listeners(listens)
+    assert sorted(tuple(r) for r in shared.collect()) == [(10, 11, 2), (10, 12, 1), (11, 12, 1)]
+    after_pairing = shared._jdf.queryExecution().executedPlan().toString().partition("Generate explode")[0]
+    assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
