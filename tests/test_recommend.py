@@ -2,6 +2,7 @@
 
 import pytest
 
+from tally.llm.common import dealt
 from tally.plans import recommend
 from tests.helpers import assert_same
 
@@ -32,3 +33,20 @@ def test_pairs_of_songs_are_counted_where_they_are_made(spark):
     assert sorted(tuple(r) for r in shared.collect()) == [(10, 11, 2), (10, 12, 1), (11, 12, 1)]
     after_pairing = shared._jdf.queryExecution().executedPlan().toString().partition("Generate explode")[0]
     assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+
+
+def test_listens_kept_by_listener_are_shuffled_once(spark):
+    # Made-up listens, as above.
+    rows = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 11), (2, 10), (3, 12)], "user_id long, song long")
+    shared = recommend.shared_listeners(dealt(rows, "user_id", 8, "listens"))
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(one" in plan
+    assert sorted(tuple(r) for r in shared.collect()) == [(10, 11, 2), (10, 12, 1), (11, 12, 1)]
+
+
+def test_without_usable_plays_nobody_gets_songs(spark, scratch):
+    # Made-up lines: blank, without a listener, without a title, with too few fields.
+    lines = ["", ",1,1,Tide,Mara", "1,1,1,,Mara", "1,2"]
+    spark.createDataFrame([(i, "f", 1, i, t) for i, t in enumerate(lines)], "line_id long, file_name string, landed_at int, line_no long, line string"
+                          ).write.parquet(f"{scratch}/in/play_lines.parquet")
+    assert recommend.recommend_songs(spark, f"{scratch}/in", f"{scratch}/out").collect() == []
