@@ -61,7 +61,6 @@ def write_encoded_lines(df: DataFrame, column: str, target_uri: str, encoding: s
 def read_encoded_lines(spark: SparkSession, folder: str, encoding: str = "UTF-16BE") -> DataFrame:
     """Lines of the files written by `write_encoded_lines`, decoded and split on LF only."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "lines-*.txt").load(folder)
-    text = F.decode(F.col("content"), encoding)
-    parts = F.split(text, "\n", -1)
-    lines = F.slice(parts, 1, F.size(parts) - 1)
-    return files.select(F.explode(lines).alias("line"))
+    # A column of its own: inside the explode, each mention would decode and split the whole file again.
+    parts = files.select(F.split(F.decode("content", encoding), "\n", -1).alias("parts"))
+    return parts.select(F.explode(F.slice("parts", 1, F.size("parts") - 1)).alias("line"))

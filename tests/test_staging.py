@@ -45,6 +45,17 @@ def test_encoded_lines_are_two_bytes_per_character(spark, scratch):
     assert read_encoded_lines(spark, target).count() == 2
 
 
+def test_each_encoded_file_is_decoded_once(spark, scratch):
+    # Made-up lines: a missing one comes back empty.
+    df = spark.createDataFrame([("é",), (None,), ("",), ("é",)], "line string")
+    write_encoded_lines(df, "line", f"{scratch}/enc")
+    back = read_encoded_lines(spark, f"{scratch}/enc")
+    assert back._jdf.queryExecution().executedPlan().toString().count("decode(content") == 1
+    assert sorted(r.line for r in back.collect()) == ["", "", "é", "é"]
+    write_encoded_lines(df.limit(0), "line", f"{scratch}/enc")
+    assert read_encoded_lines(spark, f"{scratch}/enc").collect() == []
+
+
 def test_write_encoded_query(spark, sf_small, scratch):
     out = S.write_encoded(spark, sf_small, target=f"{scratch}/plays")
     assert S.same_rows(read_table(spark, sf_small, "play_lines").select("line"), out)
