@@ -47,7 +47,7 @@ def stage_round_trip(spark: SparkSession, data_dir: str, staging: str | None = N
     source = read_table(spark, data_dir, "arrival_lines")
     ddl = schema_ddl(source)
     copy_dataset(source, f"{staging}/imported", "parquet", mode="overwrite")
-    staged = read_dataset(spark, f"{staging}/imported", "parquet")
+    staged = read_dataset(spark, f"{staging}/imported", "parquet", ddl)
     # One JSON record a line: line breaks, quotes and nulls inside values survive, and the
     # file is decoded before it is cut into lines, so no character can look like a line end.
     text = staged.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
@@ -55,7 +55,7 @@ def stage_round_trip(spark: SparkSession, data_dir: str, staging: str | None = N
     lines = read_encoded_lines(spark, f"{staging}/encoded", encoding)
     encoded = lines.select(F.from_json("line", ddl).alias("row")).select("row.*")
     copy_dataset(encoded, f"{output}/exported", "parquet")
-    return read_dataset(spark, f"{output}/exported", "parquet")
+    return read_dataset(spark, f"{output}/exported", "parquet", ddl)
 
 
 def import_dataset(spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "orc",

@@ -16,6 +16,21 @@ def test_round_trip_keeps_every_row(spark, sf_small, scratch):
     assert os.path.isdir(f"{scratch}/stage/imported")
 
 
+def test_round_trip_looks_up_the_schema_once(spark, scratch):
+    # Made-up lines, with a missing value in every column but the first and a row that comes twice.
+    rows = [(1, "f", 1, "a"), (1, "f", 1, "a"), (2, None, None, None), (3, "f", 2, "")]
+    for name, some in (("lines", rows), ("empty", [])):
+        spark.createDataFrame(some, "line_id long, file_name string, line_no long, line string").write.parquet(f"{scratch}/{name}/arrival_lines.parquet")
+        spark.sparkContext.setJobGroup(f"{scratch}/{name}", "round trip")
+        out = S.stage_round_trip(spark, f"{scratch}/{name}")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/{name}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        # The source's schema, the staged copy, an emptied folder, its text and the export.
+        assert len(jobs) == 5
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(some, key=str)
+        assert out.schema.simpleString() == "struct<line_id:bigint,file_name:string,line_no:bigint,line:string>"
+
+
 def test_import_fails_when_target_exists(spark, sf_small, scratch):
     S.import_dataset(spark, sf_small, target=f"{scratch}/imp")
     with pytest.raises(Exception):
